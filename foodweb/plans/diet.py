@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from foodweb import rules
 from foodweb.functions import columns as C
+from foodweb.session import fresh_dir
 from foodweb.operators import edges as E
 from foodweb.operators import resolve as R
 from foodweb.schemas import EDGE_FIELDS, PAIR_RANK_FIELDS
@@ -32,12 +33,17 @@ class DietPlan:
     """All stages of the study over one set of tables.
 
     `records` replaces the interaction_records table (for example, rows before a cutoff).
+    With `stage=True` the intermediates that several outputs share are written once as Parquet under the
+    session's checkpoint folder and read back: this cuts the lineage, lets later stages reuse them instead
+    of recomputing their whole subtree, and keeps finished work when an executor is lost.
     """
 
     def __init__(self, tables: Tables, records: DataFrame | None = None, namespace: str = rules.FISH_NAMESPACE,
                  cap: int = rules.MAX_LINKS_PER_TERM, categories=rules.DIET_CATEGORIES,
-                 code_prefix: str = rules.SPECIES_CODE_PREFIX):
+                 code_prefix: str = rules.SPECIES_CODE_PREFIX, stage: bool = True, stage_dir: str | None = None):
         self.tables = tables
+        self.stage_enabled = stage
+        self._stage_dir = stage_dir
         self.spark = tables.spark
         self._records = records
         self.namespace = namespace
@@ -46,6 +52,16 @@ class DietPlan:
         self.code_prefix = code_prefix
         self._passes = {}
 
+    def staged(self, frame: DataFrame, label: str) -> DataFrame:
+        """Write `frame` once as a Parquet table of this plan and continue from the written copy."""
+        if not self.stage_enabled:
+            return frame
+        if self._stage_dir is None:
+            self._stage_dir = fresh_dir(self.spark, "diet-stages")
+        path = f"{self._stage_dir}/{label}"
+        frame.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     # ---- inputs ---------------------------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
@@ -93,7 +109,7 @@ class DietPlan:
     def predator_links(self) -> DataFrame:
         """Capped entries of each predator term, with the entry's cache name."""
         names = self.entries.select("resolved_id", "resolved_name")
-        return self.links_of(self.predator_terms).join(names, "resolved_id")
+        return self.staged(self.links_of(self.predator_terms).join(names, "resolved_id"), "predator_links")
 
     def _edges_with_predators(self, predator_links: DataFrame) -> DataFrame:
         joined = R.join_on_terms(self.edges, predator_links, PRED, TERM)
@@ -113,7 +129,7 @@ class DietPlan:
 
     @cached_property
     def namespace_pairs(self) -> DataFrame:
-        return self.namespace_edges.select(*PRED, *PREY).distinct()
+        return self.staged(self.namespace_edges.select(*PRED, *PREY).distinct(), "namespace_pairs")
 
     # ---- prey resolution ------------------------------------------------------------------
     @cached_property
@@ -122,7 +138,7 @@ class DietPlan:
 
     @cached_property
     def prey_links(self) -> DataFrame:
-        return self.links_of(self.prey_terms)
+        return self.staged(self.links_of(self.prey_terms), "prey_links")
 
     @cached_property
     def prey_entries(self) -> DataFrame:
@@ -246,7 +262,8 @@ class RankPass:
             "resolved_id", "resolved_name", "rank_id", "rank_name",
         )
         keys = ("prey_id", "prey_name", "resolved_id", "resolved_name")
-        return R.join_on_terms(entries, self.homonyms, keys, how="left_anti")
+        return self.plan.staged(R.join_on_terms(entries, self.homonyms, keys, how="left_anti"),
+                                f"clean_entries_{self.rank}")
 
     @cached_property
     def unrenamed(self) -> DataFrame:
@@ -258,7 +275,7 @@ class RankPass:
     @cached_property
     def pred_prey(self) -> DataFrame:
         renamed = self.unrenamed.withColumn("rank_name", C.rename_exact("rank_name", self.synonyms))
-        return renamed.select(*PAIR_RANK_FIELDS).distinct()
+        return self.plan.staged(renamed.select(*PAIR_RANK_FIELDS).distinct(), f"pred_prey_{self.rank}")
 
     @cached_property
     def substring_renamed(self) -> DataFrame:
@@ -297,7 +314,8 @@ class RankPass:
         A min over (-votes, name) is an ordinary aggregate with a partial step before the shuffle.
         """
         best = self.votes.groupBy(*PREY).agg(F.min(F.struct((-F.col("votes")).alias("neg"), "rank_name")).alias("_b"))
-        return best.select(*PREY, F.col("_b.rank_name").alias("rank_name"), (-F.col("_b.neg")).alias("votes"))
+        best = best.select(*PREY, F.col("_b.rank_name").alias("rank_name"), (-F.col("_b.neg")).alias("votes"))
+        return self.plan.staged(best, f"winners_{self.rank}")
 
     @cached_property
     def majority(self) -> DataFrame:
