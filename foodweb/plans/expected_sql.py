@@ -45,7 +45,8 @@ FEEDING = "('eats', 'preysOn', 'eatenBy', 'preyedUponBy')"
 
 # Distinct interactions, oriented edges, term lookup, resolved and namespace edges, prey entries.
 BASE_CTES = f"""
-di AS (SELECT DISTINCT source_id, source_name, interaction_type, target_id, target_name FROM interaction_records),
+recs AS (SELECT * FROM interaction_records),
+di AS (SELECT DISTINCT source_id, source_name, interaction_type, target_id, target_name FROM recs),
 edges AS (
   SELECT CASE WHEN interaction_type IN ('eats', 'preysOn') THEN source_id ELSE target_id END AS pred_id,
          CASE WHEN interaction_type IN ('eats', 'preysOn') THEN source_name ELSE target_name END AS pred_name,
@@ -54,8 +55,8 @@ edges AS (
   FROM di WHERE interaction_type IN {FEEDING}),
 valid_links AS (SELECT provided_id, provided_name, resolved_id FROM taxon_links
                 WHERE resolved_id IN (SELECT id FROM taxon_cache)),
-terms AS (SELECT source_id AS term_id, source_name AS term_name FROM interaction_records
-          UNION SELECT target_id, target_name FROM interaction_records),
+terms AS (SELECT source_id AS term_id, source_name AS term_name FROM recs
+          UNION SELECT target_id, target_name FROM recs),
 cand AS (
   SELECT DISTINCT t.term_id, t.term_name, l.resolved_id FROM terms t JOIN valid_links l ON l.provided_id = t.term_id
   UNION ALL
@@ -81,8 +82,8 @@ path_links AS (
 """
 
 
-def _with(body: str, extra: str = "") -> str:
-    ctes = BASE_CTES + ("," + extra if extra else "")
+def _with(body: str, extra: str = "", records: str = "interaction_records") -> str:
+    ctes = BASE_CTES.replace("SELECT * FROM interaction_records", f"SELECT * FROM {records}") + ("," + extra if extra else "")
     return f"WITH {ctes}\n{body}"
 
 
@@ -196,8 +197,8 @@ CATEGORY_PREVALENCE = _with(
 )
 
 
-def _rank_query(rank: str, body: str) -> str:
-    return _with(body, _rank_ctes(rank))
+def _rank_query(rank: str, body: str, records: str = "interaction_records") -> str:
+    return _with(body, _rank_ctes(rank), records)
 
 
 RANKED_PREY_LINKS_ORDER = _rank_query("order", "SELECT * FROM ranked_links")
@@ -280,3 +281,175 @@ SYNONYM_RULE_HITS = (
     "SELECT * FROM (" + _rank_query("order", _synonym_hits("order")) + ") UNION ALL SELECT * FROM ("
     + _rank_query("class", _synonym_hits("class")) + ")"
 )
+
+VALIDATE_RECORDS = f"""
+SELECT record_id, last_seen_at, reasons FROM (
+  SELECT record_id, last_seen_at, list_filter([
+    CASE WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180 THEN 'bad_coordinates' END,
+    CASE WHEN event_time > last_seen_at OR event_time = TIMESTAMPTZ '1970-01-01 00:00:00+00' THEN 'bad_event_time' END,
+    CASE WHEN source_id IS NULL AND source_name IS NULL THEN 'empty_source' END,
+    CASE WHEN target_id IS NULL AND target_name IS NULL THEN 'empty_target' END,
+    CASE WHEN dataset_id NOT IN (SELECT dataset_id FROM datasets) THEN 'unknown_dataset' END,
+    CASE WHEN interaction_type_id IS NULL THEN 'unknown_type' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT DISTINCT * FROM interaction_records))
+WHERE len(reasons) > 0
+"""
+
+DUPLICATE_DELIVERIES = """
+SELECT record_id, sum(c) AS n_rows, count(*) AS n_versions, count(*) > 1 AS changed,
+       min(last_seen_at) AS first_seen_at, max(last_seen_at) AS last_seen_at
+FROM (SELECT *, count(*) AS c FROM interaction_records GROUP BY ALL)
+GROUP BY record_id HAVING sum(c) > 1
+"""
+
+DATASET_CONTRIBUTION = f"""
+SELECT dataset_id, count(*) AS n_rows, count(DISTINCT record_id) AS n_records,
+       sum(CASE WHEN interaction_type IN {FEEDING} THEN 1 ELSE 0 END) AS n_feeding,
+       dataset_id IN (SELECT dataset_id FROM datasets) AS listed
+FROM interaction_records GROUP BY dataset_id
+"""
+
+INTERACTION_TYPES_BY_DATASET = """
+SELECT dataset_id, interaction_type, count(*) AS n_rows, count(DISTINCT record_id) AS n_records
+FROM interaction_records GROUP BY dataset_id, interaction_type
+"""
+
+LATEST_RECORDS = """
+SELECT record_id, dataset_id, source_id, source_name, interaction_type, target_id, target_name, last_seen_at, n_deliveries
+FROM (SELECT *, count(*) OVER (PARTITION BY record_id) AS n_deliveries,
+             row_number() OVER (PARTITION BY record_id ORDER BY last_seen_at DESC, dataset_id DESC NULLS LAST,
+               source_id DESC NULLS LAST, source_name DESC NULLS LAST, interaction_type DESC NULLS LAST,
+               target_id DESC NULLS LAST, target_name DESC NULLS LAST) AS rn
+      FROM interaction_records)
+WHERE rn = 1
+"""
+
+RECIPROCAL_PAIRS = _with("""
+SELECT source_id AS pred_id, source_name AS pred_name, target_id AS prey_id, target_name AS prey_name
+FROM di WHERE interaction_type IN ('eats', 'preysOn')
+INTERSECT
+SELECT target_id, target_name, source_id, source_name FROM di WHERE interaction_type IN ('eatenBy', 'preyedUponBy')
+""")
+
+RAW_PREY_RICHNESS = _with("""
+SELECT pred_id, pred_name, count(*) AS n_prey_terms, sum(n) AS n_edges
+FROM (SELECT pred_id, pred_name, prey_id, prey_name, count(*) AS n FROM edges GROUP BY ALL)
+GROUP BY pred_id, pred_name
+""")
+
+TERM_CACHE_LINEAGES = f"""
+SELECT *, len(path_names) AS n_levels FROM (
+  SELECT DISTINCT id, name, rank, {_split("path_ids")} AS path_ids, {_split("path_names")} AS path_names,
+         {_split("path_ranks")} AS path_ranks FROM taxon_cache)
+"""
+
+_CODE_AT = len(rules.SPECIES_CODE_PREFIX) + 1
+PREDATOR_SPECIES_CODES = f"""
+SELECT id, species_code, species_code IS NOT NULL AS valid FROM (
+  SELECT id, CASE WHEN regexp_full_match(substr(id, {_CODE_AT}), '-?[0-9]+') THEN TRY_CAST(substr(id, {_CODE_AT}) AS INTEGER) END AS species_code
+  FROM (SELECT DISTINCT id FROM taxon_cache WHERE id LIKE '{rules.SPECIES_CODE_PREFIX}%'))
+"""
+
+PREY_CATEGORY_FLAGS = f"""
+SELECT DISTINCT id, {_category_sql(_split("path_names"))} FROM taxon_cache
+"""
+
+CACHE_LINEAGE_DEFECTS = f"""
+SELECT id, defects FROM (
+  SELECT id, list_filter([
+    CASE WHEN len(ids) <> len(nms) OR len(nms) <> len(rks) THEN 'length_mismatch' END,
+    CASE WHEN list_bool_or(list_transform(generate_series(1, len(rks)), lambda i: rks[i] = 'order' AND coalesce(ids[i], '') = ''))
+         THEN 'order_without_id' END,
+    CASE WHEN list_bool_or(list_transform(generate_series(1, len(rks)), lambda i: rks[i] = 'order' AND coalesce(nms[i], '') = ''))
+         THEN 'order_without_name' END,
+    CASE WHEN nms[-1] IS DISTINCT FROM name OR ids[-1] IS DISTINCT FROM id THEN 'tail_mismatch' END
+  ], lambda x: x IS NOT NULL) AS defects
+  FROM (SELECT DISTINCT id, name, {_split("path_ids")} AS ids, {_split("path_names")} AS nms, {_split("path_ranks")} AS rks
+        FROM taxon_cache))
+WHERE len(defects) > 0
+"""
+
+CORRECT_NAMES = _with("""
+SELECT t.term_id, t.term_name, c.corrected_name FROM terms t
+JOIN (SELECT DISTINCT name, corrected_name FROM name_corrections) c ON t.term_name = c.name
+""")
+
+STRIP_STOPWORDS = """
+WITH names AS (SELECT source_name AS name FROM interaction_records WHERE source_name IS NOT NULL
+               UNION SELECT target_name FROM interaction_records WHERE target_name IS NOT NULL),
+     sw AS (SELECT list(word) AS words FROM name_stopwords)
+SELECT name, stripped_name FROM (
+  SELECT name, array_to_string(list_filter(string_split(name, ' '), lambda w: NOT list_contains(words, w)), ' ') AS stripped_name
+  FROM names CROSS JOIN sw)
+WHERE stripped_name <> name
+"""
+
+_WHITE = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]+"
+NAME_CLEANUP_GAIN = _with(f"""
+SELECT prey_id, prey_name, clean_name, n_entries FROM (
+  SELECT u.*, c.clean_name,
+         least((SELECT count(DISTINCT l.resolved_id) FROM valid_links l WHERE l.provided_name = c.clean_name), 125) AS n_entries
+  FROM unmatched u JOIN cleaned c ON c.prey_name = u.prey_name)
+WHERE n_entries > 0
+""", f"""
+unmatched AS (SELECT DISTINCT n.prey_id, n.prey_name FROM ns n WHERE n.prey_name IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM term_entries e WHERE e.term_id IS NOT DISTINCT FROM n.prey_id AND e.term_name IS NOT DISTINCT FROM n.prey_name)),
+sw AS (SELECT list(word) AS words FROM name_stopwords),
+squashed AS (SELECT DISTINCT prey_name, trim(regexp_replace(prey_name, '{_WHITE}', ' ', 'g'), ' ') AS s FROM unmatched),
+stripped AS (SELECT prey_name, array_to_string(list_filter(string_split(s, ' '), lambda w: NOT list_contains(words, w)), ' ') AS st
+             FROM squashed CROSS JOIN sw),
+cleaned AS (SELECT s.prey_name, coalesce(c.corrected_name, s.st) AS clean_name FROM stripped s
+            LEFT JOIN (SELECT DISTINCT name, corrected_name FROM name_corrections) c ON c.name = s.st)
+""")
+
+PREDATOR_RESOLUTION_OUTCOMES = _with(f"""
+SELECT outcome, count(*) AS n_terms, sum(n_edges) AS n_edges FROM (
+  SELECT pt.*, CASE
+    WHEN EXISTS (SELECT 1 FROM term_links e WHERE e.term_id IS NOT DISTINCT FROM pt.pred_id
+                 AND e.term_name IS NOT DISTINCT FROM pt.pred_name AND e.resolved_id LIKE '{rules.FISH_NAMESPACE}%') THEN 'namespace'
+    WHEN EXISTS (SELECT 1 FROM term_links e WHERE e.term_id IS NOT DISTINCT FROM pt.pred_id
+                 AND e.term_name IS NOT DISTINCT FROM pt.pred_name) THEN 'outside'
+    ELSE 'none' END AS outcome
+  FROM (SELECT pred_id, pred_name, count(*) AS n_edges FROM edges GROUP BY pred_id, pred_name) pt)
+GROUP BY outcome
+""")
+
+UNRESOLVED_RATE_BY_DATASET = _with(f"""
+SELECT dataset_id, count(*) AS n_prey_terms, sum(unresolved) AS n_unresolved, sum(unresolved) / count(*) AS share FROM (
+  SELECT fp.*, CASE WHEN EXISTS (SELECT 1 FROM term_links e WHERE e.term_id IS NOT DISTINCT FROM fp.term_id
+                                 AND e.term_name IS NOT DISTINCT FROM fp.term_name) THEN 0 ELSE 1 END AS unresolved
+  FROM (SELECT DISTINCT dataset_id,
+          CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_id ELSE source_id END AS term_id,
+          CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_name ELSE source_name END AS term_name
+        FROM interaction_records WHERE interaction_type IN {FEEDING}) fp)
+GROUP BY dataset_id
+""")
+
+TOP_PREY_NAMES = _with("""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, prey_name ASC) AS INTEGER) AS position, prey_name, n
+FROM (SELECT prey_name, count(*) AS n FROM ns WHERE prey_name IS NOT NULL GROUP BY prey_name)
+ORDER BY position LIMIT 100
+""")
+
+_BEFORE_CUTOFF = "(SELECT * FROM interaction_records WHERE last_seen_at < TIMESTAMPTZ '2022-01-01 00:00:00+00')"
+BREADTH_AS_OF = _rank_query("order", "SELECT * FROM breadth", records=_BEFORE_CUTOFF)
+BREADTH_DELTA = f"""
+SELECT pred_id, pred_name, coalesce(b.n_ranks, 0) AS n_before, coalesce(a.n_ranks, 0) AS n_after,
+       coalesce(a.n_ranks, 0) - coalesce(b.n_ranks, 0) AS delta
+FROM ({BREADTH_AS_OF}) b FULL OUTER JOIN ({BREADTH_BY_ORDER}) a USING (pred_id, pred_name)
+"""
+
+CONSENSUS_LINEAGE = f"""
+SELECT c.prey_id, c.prey_name, c.rank_name AS class, c.votes AS class_votes, o.rank_name AS "order", o.votes AS order_votes
+FROM ({RANK_WINNERS_CLASS}) c LEFT JOIN ({RANK_WINNERS_ORDER}) o
+  ON c.prey_id IS NOT DISTINCT FROM o.prey_id AND c.prey_name IS NOT DISTINCT FROM o.prey_name
+"""
+
+PREDATOR_DIET_PROFILE = f"""
+SELECT pred_id, pred_name, coalesce(o.n_ranks, 0) AS n_orders, coalesce(c.n_ranks, 0) AS n_classes, m.Categories_matched AS categories_matched
+FROM ({BREADTH_BY_ORDER}) o FULL OUTER JOIN ({BREADTH_BY_CLASS}) c USING (pred_id, pred_name)
+LEFT JOIN ({CATEGORY_MATRIX}) m
+  ON m.name = pred_name AND m.id = CASE WHEN regexp_full_match(CASE WHEN pred_id LIKE '{rules.SPECIES_CODE_PREFIX}%'
+        THEN substr(pred_id, {_CODE_AT}) ELSE pred_id END, '-?[0-9]+')
+     THEN TRY_CAST(CASE WHEN pred_id LIKE '{rules.SPECIES_CODE_PREFIX}%' THEN substr(pred_id, {_CODE_AT}) ELSE pred_id END AS INTEGER) END
+"""

@@ -5,12 +5,15 @@ These return lazy DataFrames; the jobs in `foodweb.plans.jobs` write the same re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foodweb import rules
 from foodweb.functions import columns as C
 from foodweb.operators import edges as E
+from foodweb.operators import lineage as L
+from foodweb.operators import names as N
+from foodweb.operators import quality as Q
 from foodweb.operators import resolve as R
 from foodweb.plans.diet import DietPlan
 from foodweb.sources.tables import Tables
@@ -323,3 +326,154 @@ def breadth_distribution(spark, base_dir):
     return b.groupBy("n_ranks").agg(F.count(F.lit(1)).alias("n_predators")).select(
         "n_ranks", "n_predators", (F.col("n_predators") / total).cast("double").alias("share")
     )
+
+
+# ---- record quality -------------------------------------------------------------------------
+def validate_records(spark, base_dir):
+    """Distinct record rows failing any check, with the failed check codes."""
+    t = Tables(spark, base_dir)
+    return Q.validate_records(t.interaction_records, t.datasets)
+
+
+def duplicate_deliveries(spark, base_dir):
+    """Records delivered more than once and whether their deliveries differ."""
+    return Q.duplicate_deliveries(Tables(spark, base_dir).interaction_records)
+
+
+def dataset_contribution(spark, base_dir):
+    """Rows, records and feeding rows per source dataset, and whether it is listed."""
+    t = Tables(spark, base_dir)
+    return Q.dataset_contribution(t.interaction_records, t.datasets)
+
+
+def interaction_types_by_dataset(spark, base_dir):
+    """Rows and records per dataset and label, as stored."""
+    return Q.interaction_types_by_dataset(Tables(spark, base_dir).interaction_records)
+
+
+def latest_records(spark, base_dir):
+    """The latest delivery of each record id, with its number of deliveries."""
+    return Q.latest_deliveries(Tables(spark, base_dir).interaction_records)
+
+
+def late_record_report(spark, base_dir):
+    """Per dataset, rows stored more than a day after rows with a later harvest time."""
+    return Q.late_record_report(Q.arrival_positions(Tables(spark, base_dir).interaction_records))
+
+
+def reciprocal_pairs(spark, base_dir):
+    """Predator-prey pairs stated both with a forward and with an inverse label."""
+    return E.reciprocal_pairs(Tables(spark, base_dir).interaction_records)
+
+
+def raw_prey_richness(spark, base_dir):
+    """Distinct provided prey terms and edges per provided predator term."""
+    return E.raw_prey_richness(Tables(spark, base_dir).interaction_records)
+
+
+# ---- dictionary ---------------------------------------------------------------------------
+def term_cache_lineages(spark, base_dir):
+    """The term cache with its lineages split into arrays."""
+    return L.term_cache_lineages(Tables(spark, base_dir).taxon_cache)
+
+
+def predator_species_codes(spark, base_dir):
+    """Species codes of fish-namespace ids, with ids whose code is not an integer marked invalid."""
+    return L.predator_species_codes(Tables(spark, base_dir).taxon_cache)
+
+
+def prey_category_flags(spark, base_dir):
+    """The 29 diet-category flags of every dictionary entry."""
+    return L.prey_category_flags(Tables(spark, base_dir).taxon_cache)
+
+
+def cache_lineage_defects(spark, base_dir):
+    """Dictionary entries whose lineages are inconsistent, with the defect codes."""
+    return L.cache_lineage_defects(Tables(spark, base_dir).taxon_cache)
+
+
+# ---- names ----------------------------------------------------------------------------------
+def correct_names(spark, base_dir):
+    """Provided terms whose name the correction table replaces."""
+    t = Tables(spark, base_dir)
+    return N.correct_names(E.terms_of(t.interaction_records), t.name_corrections)
+
+
+def strip_stopwords(spark, base_dir):
+    """Provided names that change when non-taxon words are removed."""
+    t = Tables(spark, base_dir)
+    return N.strip_stopwords(t.interaction_records, t.name_stopwords)
+
+
+def name_cleanup_gain(spark, base_dir):
+    """Unmatched prey terms that would resolve by name after cleaning."""
+    plan = plan_for(spark, base_dir)
+    t = plan.tables
+    return N.name_cleanup_gain(plan.unmatched_prey, t.taxon_links, t.taxon_cache, t.name_stopwords,
+                               t.name_corrections)
+
+
+def predator_resolution_outcomes(spark, base_dir):
+    """Provided predator terms by whether they resolve into the fish namespace, elsewhere, or nowhere."""
+    plan = plan_for(spark, base_dir)
+    per_term = plan.edges.groupBy("pred_id", "pred_name").agg(F.count(F.lit(1)).alias("_edges"))
+    kinds = plan.predator_links.groupBy("term_id", "term_name").agg(
+        F.max(F.col("resolved_id").startswith(plan.namespace)).alias("_fish")
+    )
+    joined = R.join_on_terms(per_term, kinds, ("pred_id", "pred_name"), ("term_id", "term_name"), how="left")
+    outcome = (F.when(F.col("_fish"), F.lit("namespace"))
+               .when(F.col("_fish").isNotNull(), F.lit("outside")).otherwise(F.lit("none")))
+    return joined.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_terms"), F.sum("_edges").alias("n_edges")
+    )
+
+
+def unresolved_rate_by_dataset(spark, base_dir):
+    """Per dataset, the share of distinct prey terms in feeding records that resolve to nothing."""
+    t = Tables(spark, base_dir)
+    records = t.interaction_records
+    forward = F.col("interaction_type").isin(*rules.FORWARD_LABELS)
+    prey = records.where(Q.is_feeding()).select(
+        "dataset_id",
+        F.when(forward, F.col("target_id")).otherwise(F.col("source_id")).alias("term_id"),
+        F.when(forward, F.col("target_name")).otherwise(F.col("source_name")).alias("term_name"),
+    ).distinct()
+    terms = prey.select("term_id", "term_name").distinct()
+    matched = R.term_links(terms, t.taxon_links, t.taxon_cache).select("term_id", "term_name").distinct()
+    flagged = R.join_on_terms(prey, matched.withColumn("_hit", F.lit(True)), ("term_id", "term_name"), how="left")
+    per_dataset = flagged.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("n_prey_terms"), F.sum(F.col("_hit").isNull().cast("long")).alias("n_unresolved")
+    )
+    return per_dataset.withColumn("share", (F.col("n_unresolved") / F.col("n_prey_terms")).cast("double"))
+
+
+def top_prey_names(spark, base_dir, k: int = 100):
+    """The k provided prey names on most namespace edges, numbered from 1."""
+    counts = plan_for(spark, base_dir).namespace_edges.where(F.col("prey_name").isNotNull()).groupBy("prey_name").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    top = counts.orderBy(F.col("n").desc(), F.col("prey_name").asc()).limit(k)
+    position = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("prey_name").asc()))
+    return top.select(position.cast("int").alias("position"), "prey_name", "n")
+
+
+# ---- breadth over time ------------------------------------------------------------------------
+DEFAULT_CUTOFF = "2022-01-01 00:00:00"
+
+
+def breadth_as_of(spark, base_dir, cutoff: str = DEFAULT_CUTOFF):
+    """Order breadth from the records harvested strictly before `cutoff` (UTC)."""
+    t = Tables(spark, base_dir)
+    before = t.interaction_records.where(F.col("last_seen_at") < F.to_timestamp(F.lit(cutoff)))
+    return DietPlan(t, records=before).rank_pass("order").breadth
+
+
+def breadth_delta(spark, base_dir, cutoff: str = DEFAULT_CUTOFF):
+    """Order breadth at the cutoff against breadth over all records, per predator."""
+    before = breadth_as_of(spark, base_dir, cutoff).select("pred_id", "pred_name", F.col("n_ranks").alias("n_before"))
+    after = breadth(spark, base_dir, "order").select("pred_id", "pred_name", F.col("n_ranks").alias("n_after"))
+    both = before.join(after, ["pred_id", "pred_name"], "full_outer")
+    n_before = F.coalesce("n_before", F.lit(0)).cast("long")
+    n_after = F.coalesce("n_after", F.lit(0)).cast("long")
+    return both.select("pred_id", "pred_name", n_before.alias("n_before"), n_after.alias("n_after"),
+                       (n_after - n_before).alias("delta"))
