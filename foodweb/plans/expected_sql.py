@@ -453,3 +453,34 @@ LEFT JOIN ({CATEGORY_MATRIX}) m
         THEN substr(pred_id, {_CODE_AT}) ELSE pred_id END, '-?[0-9]+')
      THEN TRY_CAST(CASE WHEN pred_id LIKE '{rules.SPECIES_CODE_PREFIX}%' THEN substr(pred_id, {_CODE_AT}) ELSE pred_id END AS INTEGER) END
 """
+
+STREAMING_EDGE_INTAKE = ORIENTED_EDGES
+STREAMING_BREADTH_BY_ORDER = BREADTH_BY_ORDER
+
+STREAMING_DAILY_FEEDING_COUNTS = f"""
+SELECT CAST(timezone('UTC', last_seen_at) AS DATE) AS day, count(*) AS n_rows,
+       sum(CASE WHEN interaction_type IN {FEEDING} THEN 1 ELSE 0 END) AS n_feeding, count(DISTINCT record_id) AS n_records
+FROM interaction_records GROUP BY 1
+"""
+
+STREAMING_UNMATCHED_PREY_COUNTS = _with(f"""
+SELECT day, count(*) AS n_feeding, sum(unresolved) AS n_unresolved FROM (
+  SELECT CAST(timezone('UTC', last_seen_at) AS DATE) AS day,
+         CASE WHEN EXISTS (SELECT 1 FROM term_links e WHERE e.term_id IS NOT DISTINCT FROM fp.term_id
+                           AND e.term_name IS NOT DISTINCT FROM fp.term_name) THEN 0 ELSE 1 END AS unresolved
+  FROM (SELECT last_seen_at,
+          CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_id ELSE source_id END AS term_id,
+          CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_name ELSE source_name END AS term_name
+        FROM interaction_records WHERE interaction_type IN {FEEDING}) fp)
+GROUP BY day
+""")
+
+STREAMING_DATASET_ACTIVITY = """
+WITH m AS (SELECT *, CAST(date_trunc('month', timezone('UTC', last_seen_at)) AS DATE) AS month FROM interaction_records),
+rows AS (SELECT dataset_id, month, count(*) AS n_rows FROM m GROUP BY dataset_id, month),
+firsts AS (SELECT record_id, min(last_seen_at) AS f FROM interaction_records GROUP BY record_id),
+new AS (SELECT m.dataset_id, m.month, count(DISTINCT m.record_id) AS n FROM m JOIN firsts
+          ON m.record_id = firsts.record_id AND m.last_seen_at = firsts.f GROUP BY m.dataset_id, m.month)
+SELECT rows.dataset_id, rows.month, rows.n_rows, coalesce(new.n, 0) AS n_new_records
+FROM rows LEFT JOIN new ON rows.dataset_id = new.dataset_id AND rows.month = new.month
+"""
