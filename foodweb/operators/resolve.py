@@ -56,6 +56,34 @@ def uncapped_term_links(terms: DataFrame, links: DataFrame, cache: DataFrame) ->
     )
 
 
+def link_maps(links: DataFrame, cache: DataFrame, cap: int = rules.MAX_LINKS_PER_TERM) -> tuple[DataFrame, DataFrame]:
+    """Capped lookup maps of the dictionary: (provided id -> entries) and (provided name -> entries).
+
+    A term uses its id's links when the id has any, else its name's, and keeps the `cap` smallest entries
+    of that one set; so capping each map on its own key gives the same entries as capping per term. The
+    maps depend only on the dictionary, so they are built once and shared by every lookup.
+    """
+    good = valid_links(links, cache)
+    by_id = good.where(F.col("provided_id").isNotNull()).select(
+        F.col("provided_id").alias("term_id"), "resolved_id").distinct()
+    by_name = good.select(F.col("provided_name").alias("term_name"), "resolved_id").distinct()
+    return _cap_by(by_id, "term_id", cap), _cap_by(by_name, "term_name", cap)
+
+
+def _cap_by(pairs: DataFrame, key: str, cap: int) -> DataFrame:
+    order = Window.partitionBy(key).orderBy("resolved_id")
+    return pairs.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= cap).drop("_rn")
+
+
+def lookup(terms: DataFrame, by_id: DataFrame, by_name: DataFrame) -> DataFrame:
+    """(term_id, term_name, resolved_id) of distinct terms, from the capped maps: two equi-joins."""
+    by_id_hits = terms.join(by_id, "term_id")
+    known_ids = by_id.select("term_id").distinct()
+    by_name_hits = terms.join(known_ids, "term_id", "left_anti").join(by_name, "term_name")
+    return by_id_hits.select("term_id", "term_name", "resolved_id").unionByName(
+        by_name_hits.select("term_id", "term_name", "resolved_id"))
+
+
 def capped(term_links: DataFrame, cap: int = rules.MAX_LINKS_PER_TERM) -> DataFrame:
     """Keep the `cap` smallest resolved ids per term (binary order).
 

@@ -40,8 +40,11 @@ class DietPlan:
 
     def __init__(self, tables: Tables, records: DataFrame | None = None, namespace: str = rules.FISH_NAMESPACE,
                  cap: int = rules.MAX_LINKS_PER_TERM, categories=rules.DIET_CATEGORIES,
-                 code_prefix: str = rules.SPECIES_CODE_PREFIX, stage: bool = True, stage_dir: str | None = None):
+                 code_prefix: str = rules.SPECIES_CODE_PREFIX, stage: bool = True, stage_dir: str | None = None,
+                 link_maps: tuple[DataFrame, DataFrame] | None = None):
         self.tables = tables
+        if link_maps is not None:
+            self.link_maps = link_maps
         self.stage_enabled = stage
         self._stage_dir = stage_dir
         self.spark = tables.spark
@@ -85,8 +88,14 @@ class DietPlan:
             C.split_path("path_ranks").alias("rank_parts"),
         )
 
+    @cached_property
+    def link_maps(self) -> tuple[DataFrame, DataFrame]:
+        by_id, by_name = R.link_maps(self.links, self.cache, self.cap)
+        return self.staged(by_id, "links_by_id"), self.staged(by_name, "links_by_name")
+
     def links_of(self, terms: DataFrame) -> DataFrame:
-        return R.term_links(terms, self.links, self.cache, self.cap)
+        """Capped (term_id, term_name, resolved_id) links of distinct terms."""
+        return R.lookup(terms, *self.link_maps)
 
     # ---- first job: edges with resolved predators ---------------------------------------
     @cached_property

@@ -484,3 +484,11 @@ new AS (SELECT m.dataset_id, m.month, count(DISTINCT m.record_id) AS n FROM m JO
 SELECT rows.dataset_id, rows.month, rows.n_rows, coalesce(new.n, 0) AS n_new_records
 FROM rows LEFT JOIN new ON rows.dataset_id = new.dataset_id AND rows.month = new.month
 """
+
+INTERACTION_UPSERT = """
+SELECT source_id, source_name, interaction_type, target_id, target_name, min(last_seen_at) AS first_seen_at,
+       max(last_seen_at) AS last_seen_at, count(DISTINCT record_id) AS n_records
+FROM interaction_records GROUP BY source_id, source_name, interaction_type, target_id, target_name
+"""
+
+INCREMENTAL_CATEGORY_MATRIX = CATEGORY_MATRIX

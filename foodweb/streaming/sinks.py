@@ -22,6 +22,14 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: dict[int, str] | None = None
+
+    def _commit_map(self) -> dict[int, str]:
+        """Committed batch ids and paths, read from the log once and then kept up to date by `write`."""
+        if self._known is None:
+            rows = self.commits().groupBy("batch_id").agg(F.min("path").alias("path")).collect()
+            self._known = {int(r.batch_id): r.path for r in rows}
+        return self._known
 
     @property
     def _log(self) -> str:
@@ -34,19 +42,26 @@ class BatchTable:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self, batch_id: int) -> bool:
-        return self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return int(batch_id) in self._commit_map()
 
     def write(self, frame: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
             return
         path = f"{self.root}/data/batch_id={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
         frame.write.parquet(path)
+        self.commit(batch_id, path)
+
+    def commit(self, batch_id: int, path: str) -> None:
+        """Record a folder written by the caller as the output of `batch_id`."""
+        if self.committed(batch_id):
+            return
         self.spark.createDataFrame([(int(batch_id), path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        self._commit_map()[int(batch_id)] = path
 
     def paths(self) -> list[str]:
         """One committed path per batch id (the first commit wins), in batch order."""
-        rows = self.commits().groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id").collect()
-        return [r.path for r in rows]
+        known = self._commit_map()
+        return [known[b] for b in sorted(known)]
 
     def read(self) -> DataFrame:
         """All committed rows, with the batch id they came from."""
