@@ -492,3 +492,19 @@ FROM interaction_records GROUP BY source_id, source_name, interaction_type, targ
 """
 
 INCREMENTAL_CATEGORY_MATRIX = CATEGORY_MATRIX
+
+PREY_RANK_COVERAGE = _with("""
+SELECT pt.prey_id, pt.prey_name,
+       EXISTS (SELECT 1 FROM term_entries e WHERE e.term_id IS NOT DISTINCT FROM pt.prey_id
+               AND e.term_name IS NOT DISTINCT FROM pt.prey_name) AS has_entry,
+       EXISTS (SELECT 1 FROM rk WHERE rk.term_id IS NOT DISTINCT FROM pt.prey_id AND rk.term_name IS NOT DISTINCT FROM pt.prey_name
+               AND rk.o IS NOT NULL) AS has_order,
+       EXISTS (SELECT 1 FROM rk WHERE rk.term_id IS NOT DISTINCT FROM pt.prey_id AND rk.term_name IS NOT DISTINCT FROM pt.prey_name
+               AND rk.c IS NOT NULL) AS has_class
+FROM (SELECT DISTINCT prey_id, prey_name FROM ns) pt
+""", f"""
+rk AS (SELECT term_id, term_name,
+         nullif({_split("path_names")}[list_position({_split("path_ranks")}, 'order')], '') AS o,
+         nullif({_split("path_names")}[list_position({_split("path_ranks")}, 'class')], '') AS c
+       FROM term_entries)
+""")

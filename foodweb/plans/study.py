@@ -477,3 +477,26 @@ def breadth_delta(spark, base_dir, cutoff: str = DEFAULT_CUTOFF):
     n_after = F.coalesce("n_after", F.lit(0)).cast("long")
     return both.select("pred_id", "pred_name", n_before.alias("n_before"), n_after.alias("n_after"),
                        (n_after - n_before).alias("delta"))
+
+
+def prey_rank_coverage(spark, base_dir):
+    """Per prey term of namespace edges: whether it reaches any entry, an order ancestor, a class ancestor.
+
+    Sizes what the rank requirement of each breadth pass drops, term by term.
+    """
+    plan = plan_for(spark, base_dir)
+    names = plan.entries.select(
+        "resolved_id",
+        C.part_at_rank("name_parts", "rank_parts", "order").isNotNull().alias("_order"),
+        C.part_at_rank("name_parts", "rank_parts", "class").isNotNull().alias("_class"),
+    )
+    reach = plan.prey_links.join(names, "resolved_id").groupBy("term_id", "term_name").agg(
+        F.max("_order").alias("has_order"), F.max("_class").alias("has_class")
+    )
+    joined = R.join_on_terms(plan.prey_terms, reach.withColumn("_hit", F.lit(True)), ("term_id", "term_name"), how="left")
+    return joined.select(
+        F.col("term_id").alias("prey_id"), F.col("term_name").alias("prey_name"),
+        F.coalesce("_hit", F.lit(False)).alias("has_entry"),
+        F.coalesce("has_order", F.lit(False)).alias("has_order"),
+        F.coalesce("has_class", F.lit(False)).alias("has_class"),
+    )
