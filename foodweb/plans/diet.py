@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,9 +57,14 @@ class DietPlan:
         self._passes = {}
 
     def staged(self, frame: DataFrame, label: str) -> DataFrame:
-        """Write `frame` once as a Parquet table of this plan and continue from the written copy."""
+        """Reuse `frame` across the plan: persisted (stage="memory") or written once as Parquet and read back.
+
+        A persisted frame keeps its lineage, so lost blocks are recomputed; a written one cuts the lineage.
+        """
         if not self.stage_enabled:
             return frame
+        if self.stage_enabled == "memory":
+            return frame.persist(StorageLevel.MEMORY_AND_DISK)
         if self._stage_dir is None:
             self._stage_dir = fresh_dir(self.spark, "diet-stages")
         path = f"{self._stage_dir}/{label}"
@@ -90,8 +96,7 @@ class DietPlan:
 
     @cached_property
     def link_maps(self) -> tuple[DataFrame, DataFrame]:
-        by_id, by_name = R.link_maps(self.links, self.cache, self.cap)
-        return self.staged(by_id, "links_by_id"), self.staged(by_name, "links_by_name")
+        return R.link_maps(self.links, self.cache, self.cap)
 
     def links_of(self, terms: DataFrame) -> DataFrame:
         """Capped (term_id, term_name, resolved_id) links of distinct terms."""
@@ -118,7 +123,7 @@ class DietPlan:
     def predator_links(self) -> DataFrame:
         """Capped entries of each predator term, with the entry's cache name."""
         names = self.entries.select("resolved_id", "resolved_name")
-        return self.staged(self.links_of(self.predator_terms).join(names, "resolved_id"), "predator_links")
+        return self.links_of(self.predator_terms).join(names, "resolved_id")
 
     def _edges_with_predators(self, predator_links: DataFrame) -> DataFrame:
         joined = R.join_on_terms(self.edges, predator_links, PRED, TERM)
@@ -271,8 +276,7 @@ class RankPass:
             "resolved_id", "resolved_name", "rank_id", "rank_name",
         )
         keys = ("prey_id", "prey_name", "resolved_id", "resolved_name")
-        return self.plan.staged(R.join_on_terms(entries, self.homonyms, keys, how="left_anti"),
-                                f"clean_entries_{self.rank}")
+        return R.join_on_terms(entries, self.homonyms, keys, how="left_anti")
 
     @cached_property
     def unrenamed(self) -> DataFrame:

@@ -111,7 +111,8 @@ class MatrixBuilder:
         self.root = root
         self.months = BatchTable(spark, f"{root}/months", "path string")
         setup = DietPlan(tables, stage_dir=f"{root}/dictionary-{uuid.uuid4().hex[:12]}")
-        self.maps = setup.link_maps
+        by_id, by_name = setup.link_maps
+        self.maps = (setup.staged(by_id, "links_by_id"), setup.staged(by_name, "links_by_name"))
         self.flags = setup.staged(setup.entry_flags, "entry_flags")
 
     def _month_dir(self, batch_id: int) -> str | None:
