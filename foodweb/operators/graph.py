@@ -1,6 +1,6 @@
 """Iterative graph jobs on DataFrames: trophic levels and connected components.
 
-Both loop on the driver over distributed steps and cut the lineage with reliable checkpoints in the
+Both loop in the Spark driver program over distributed steps and cut the lineage with reliable checkpoints in the
 session's checkpoint folder, so each round's plan stays small and a lost executor only repeats work
 since the last checkpoint.
 """

@@ -106,7 +106,7 @@ def category_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacked.select(
         F.col("_c.category").alias("category"),
         F.coalesce(F.col("_c.n"), F.lit(0)).cast("long").alias("n_predators"),
-        (F.coalesce(F.col("_c.n"), F.lit(0)) / F.col("_rows")).cast("double").alias("share"),
+        F.try_divide(F.coalesce(F.col("_c.n"), F.lit(0)), F.col("_rows")).cast("double").alias("share"),
     )
 
 
@@ -324,7 +324,7 @@ def breadth_distribution(spark, base_dir):
     b = breadth(spark, base_dir, "order")
     total = b.select(F.count(F.lit(1))).scalar()
     return b.groupBy("n_ranks").agg(F.count(F.lit(1)).alias("n_predators")).select(
-        "n_ranks", "n_predators", (F.col("n_predators") / total).cast("double").alias("share")
+        "n_ranks", "n_predators", F.try_divide(F.col("n_predators"), total).cast("double").alias("share")
     )
 
 
@@ -444,7 +444,7 @@ def unresolved_rate_by_dataset(spark, base_dir):
     per_dataset = flagged.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("n_prey_terms"), F.sum(F.col("_hit").isNull().cast("long")).alias("n_unresolved")
     )
-    return per_dataset.withColumn("share", (F.col("n_unresolved") / F.col("n_prey_terms")).cast("double"))
+    return per_dataset.withColumn("share", F.try_divide(F.col("n_unresolved"), F.col("n_prey_terms")).cast("double"))
 
 
 def top_prey_names(spark, base_dir, k: int = 100):
