@@ -104,7 +104,7 @@ def _union_find(edges):
     for u, v in edges:
         ru, rv = find(u), find(v)
         if ru != rv:
-            parent[max(ru, rv)] = min(ru, rv)
+            parent[max(ru, rv, key=repr)] = min(ru, rv, key=repr)
     return {n: find(n) for n in list(parent)}
 
 
@@ -186,3 +186,22 @@ def test_diet_clusters_cover_every_matrix_row(spark, small_dir):
     clusters = learning.predator_diet_clusters(spark, small_dir, k=4)
     assert clusters.count() == matrix.count()
     assert clusters.select("id", "name").distinct().count() == matrix.count()
+
+
+def test_name_link_components_match_union_find(spark, small_dir):
+    links = spark.read.parquet(f"{small_dir}/taxon_links.parquet")
+    cache_ids = {r.id for r in spark.read.parquet(f"{small_dir}/taxon_cache.parquet").select("id").collect()}
+    edges = [(("T", r.provided_id, r.provided_name), ("R", r.resolved_id))
+             for r in links.collect() if r.resolved_id in cache_ids]
+    comp = _union_find(edges)
+    members = {}
+    for node, root in comp.items():
+        members.setdefault(root, []).append(node)
+    want = {}
+    for nodes in members.values():
+        ids = sorted(n[1] for n in nodes if n[0] == "R")
+        terms = [n for n in nodes if n[0] == "T"]
+        for i in ids:
+            want[i] = (ids[0], len(ids), len(terms))
+    got = {r.resolved_id: (r.component, r.n_ids, r.n_terms) for r in graphs.name_link_components(spark, small_dir).collect()}
+    assert got == want

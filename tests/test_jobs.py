@@ -105,3 +105,14 @@ def test_late_records_are_found_by_block_scan(spark):
     report = {r.dataset_id: r for r in late_record_report(frame, block_rows=8).collect()}
     assert report["ds-a"].n_late == 1 and report["ds-b"].n_late == 0
     assert report["ds-a"].max_delay_hours == 29 - 3
+
+
+def test_report_export_writes_sorted_files(spark, small_dir):
+    store = jobs.export_reports(spark, small_dir, OutputStore(spark, tempfile.mkdtemp(prefix="foodweb-reports-")))
+    names = {r.name for r in store.manifest().collect()}
+    assert {"interaction_labels", "order_majority", "class_minority", "diet_matrix", "match_summary"} <= names
+    labels = [r.label for r in read_tsv(spark, store.path("interaction_labels"), ["label", "n"]).collect()]
+    assert labels == sorted(labels, key=lambda v: (v is not None, v or ""))
+    breadth = read_tsv(spark, store.path("class_breadth"), ["pred_id", "pred_name", "n_ranks", "n_ranks_total"])
+    _same(breadth, study.breadth_by_class(spark, small_dir).select(
+        "pred_id", "pred_name", F.col("n_ranks").cast("string"), F.col("n_ranks_total").cast("string")))
