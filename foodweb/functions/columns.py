@@ -106,5 +106,23 @@ def drop_tokens(text, words_array) -> Column:
     return F.array_join(kept, " ")
 
 
+def utc_date(timestamp) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(timestamp)) / 86400).cast("int"))
+
+
+def utc_month(timestamp) -> Column:
+    """The first day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(timestamp), "month")
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for 'YYYY-MM-DD HH:MM:SS' read as UTC, whatever the session time zone."""
+    import datetime as dt
+
+    value = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
+
+
 def null_safe_equal(left_cols, right_cols) -> Column:
     return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left_cols, right_cols)])

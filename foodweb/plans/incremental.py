@@ -26,12 +26,13 @@ from foodweb.streaming.sinks import BatchTable
 
 def month_index(column="last_seen_at"):
     """Batch id of a row: its UTC harvest month as year * 100 + month."""
-    return (F.year(column) * 100 + F.month(column)).cast("long")
+    day = C.utc_date(column)
+    return (F.year(day) * 100 + F.month(day)).cast("long")
 
 
 def year_index(column="last_seen_at"):
     """Batch id of a row: its UTC harvest year."""
-    return F.year(column).cast("long")
+    return F.year(C.utc_date(column)).cast("long")
 
 
 def batch_ids(records: DataFrame, index=None) -> list[int]:
@@ -178,7 +179,7 @@ def month_range(batch_id: int):
     start = f"{year:04d}-{month:02d}-01 00:00:00"
     end = f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01 00:00:00"
     seen = F.col("last_seen_at")
-    return (seen >= F.to_timestamp(F.lit(start))) & (seen < F.to_timestamp(F.lit(end)))
+    return (seen >= C.utc_instant(start)) & (seen < C.utc_instant(end))
 
 
 def run_incremental_matrix(spark: SparkSession, tables: Tables, root: str, records: DataFrame | None = None) -> DataFrame:

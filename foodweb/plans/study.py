@@ -464,7 +464,7 @@ DEFAULT_CUTOFF = "2022-01-01 00:00:00"
 def breadth_as_of(spark, base_dir, cutoff: str = DEFAULT_CUTOFF):
     """Order breadth from the records harvested strictly before `cutoff` (UTC)."""
     t = Tables(spark, base_dir)
-    before = t.interaction_records.where(F.col("last_seen_at") < F.to_timestamp(F.lit(cutoff)))
+    before = t.interaction_records.where(F.col("last_seen_at") < C.utc_instant(cutoff))
     return DietPlan(t, records=before).rank_pass("order").breadth
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodweb import rules
+from foodweb.functions import columns as C
 from foodweb.operators import edges as E
 from foodweb.operators import resolve as R
 from foodweb.operators.quality import is_feeding
@@ -66,7 +67,7 @@ def streaming_edge_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- daily feeding counts -------------------------------------------------------------------
 def _day(column="last_seen_at"):
-    return F.to_date(F.col(column))
+    return C.utc_date(column)
 
 
 def run_daily_feeding_counts(spark: SparkSession, source: str, work: str, files_per_trigger: int | None = None):
@@ -140,7 +141,7 @@ def streaming_unmatched_prey_counts(spark: SparkSession, base_dir: str) -> DataF
 def run_dataset_activity(spark: SparkSession, source: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Rows per (dataset, month) and, per record, its earliest harvest time per dataset (both in state)."""
     stream = record_stream(spark, source, files_per_trigger)
-    month = F.trunc(F.col("last_seen_at"), "month").alias("month")
+    month = C.utc_month("last_seen_at").alias("month")
     rows = stream.groupBy("dataset_id", month).agg(F.count(F.lit(1)).alias("n_rows"))
     rows_table = BatchTable(spark, f"{work}/rows")
     _run(rows.writeStream.outputMode("update").foreachBatch(lambda df, i: rows_table.write(df, i)), "rows", work)
@@ -155,7 +156,7 @@ def dataset_activity_result(spark: SparkSession, work: str) -> DataFrame:
     firsts = BatchTable(spark, f"{work}/firsts").latest(["record_id", "dataset_id"])
     earliest = firsts.groupBy("record_id").agg(F.min("first_seen").alias("first_seen"))
     new = firsts.join(earliest, ["record_id", "first_seen"]).select(
-        "dataset_id", F.trunc(F.col("first_seen"), "month").alias("month"), "record_id"
+        "dataset_id", C.utc_month("first_seen").alias("month"), "record_id"
     ).distinct().groupBy("dataset_id", "month").agg(F.count(F.lit(1)).alias("n_new_records"))
     return rows.join(new, ["dataset_id", "month"], "left").select(
         "dataset_id", "month", "n_rows", F.coalesce("n_new_records", F.lit(0)).cast("long").alias("n_new_records")
