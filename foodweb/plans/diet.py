@@ -22,7 +22,7 @@ from foodweb.functions import columns as C
 from foodweb.session import fresh_dir
 from foodweb.operators import edges as E
 from foodweb.operators import resolve as R
-from foodweb.schemas import EDGE_FIELDS, PAIR_RANK_FIELDS
+from foodweb.schemas import PAIR_RANK_FIELDS
 from foodweb.sources.tables import Tables
 
 TERM = ("term_id", "term_name")

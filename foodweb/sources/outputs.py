@@ -11,7 +11,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "run_id string, name string, format string, path string, committed_at timestamp"
