@@ -104,9 +104,13 @@ def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(similar(F.size("of_a"), F.size("of_b"), shared, least)).select("a", "b")
 
 
-def _compatible(least: Fraction) -> Column:
-    """Sets of very different sizes can't be similar."""
-    return least.denominator * F.least("size", "other_size") >= least.numerator * F.greatest("size", "other_size")
+def _may_link(least: Fraction) -> Column:
+    """Whether two sets can be similar if the shingle at `at` and `other_at` is the first that they share.
+
+    None of the rarer shingles is shared then, so what is left of either set must suffice.
+    """
+    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    return similar(F.col("size"), F.col("other_size"), left, least)
 
 
 def _pairs(a: Column, b: Column) -> tuple[Column, Column]:
@@ -114,9 +118,9 @@ def _pairs(a: Column, b: Column) -> tuple[Column, Column]:
 
 
 def _join_all(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least: Fraction, hubs: int = 4, rounds: int = 6) -> DataFrame:
-    """node and component for all nodes with a link. `keys` has key, node and size; only keys with several nodes."""
+    """node and component for all nodes with a link. `keys` has key, node, size and at; only keys with several nodes."""
     own_sets = staged(sets(keys.select("node").distinct()), "shingle-sets")
-    links, groups = None, None
+    links, groups, before = None, None, None
     for step in range(rounds + 1):
         own = keys.withColumn("component", F.col("node"))
         if groups is not None:
@@ -128,16 +132,18 @@ def _join_all(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least: Fr
                              .agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first())
         if not total:
             break
-        last = step == rounds or open_pairs <= 4 * total
+        last = step == rounds or open_pairs <= total or before is not None and total > 0.9 * before
+        before = total
         if last:  # every pair that isn't joined yet
-            other = own.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+            other = own.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"), F.col("at").alias("other_at"))
             met = own.join(other, "key").where("component < other_component")
-        else:  # each node with a few of its key, others in each round
-            picks = [F.min_by(F.struct("node", "size", "component"), F.xxhash64(F.lit(step * hubs + i), "node")) for i in range(hubs)]
+        else:  # each node with a few of its key: those with few rare shingles are closest to all others
+            choice = lambda i: F.struct(F.floor(F.col("at") / 2**i), F.xxhash64(F.lit(step * hubs + i), "node"))
+            picks = [F.min_by(F.struct("node", "size", "component", "at"), choice(i)) for i in range(hubs)]
             other = own.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("picks")).select("key", F.explode("picks").alias("pick"))
-            other = other.select("key", F.col("pick.node").alias("other"), F.col("pick.size").alias("other_size"), F.col("pick.component").alias("other_component"))
+            other = other.select("key", F.col("pick.node").alias("other"), F.col("pick.size").alias("other_size"), F.col("pick.component").alias("other_component"), F.col("pick.at").alias("other_at"))
             met = own.join(other, "key").where("component != other_component")
-        pairs = staged(met.where(_compatible(least)).select(*_pairs(F.col("node"), F.col("other"))).distinct(), "pairs")
+        pairs = staged(met.where(_may_link(least)).select(*_pairs(F.col("node"), F.col("other"))).distinct(), "pairs")
         found = _links(pairs, own_sets, least)
         links = staged(found if links is None else links.unionByName(found), "similar")
         groups = staged(connected_components(links), "groups")
@@ -174,15 +180,15 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     nodes = staged(signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "nodes")
     heads = signed.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
 
-    single = heads.select("node", "size", F.explode(F.slice("first", F.lit(1), F.greatest(F.lit(1), F.size("first") - 1))).alias("key"))
+    single = heads.select("node", "size", F.posexplode(F.slice("first", F.lit(1), F.greatest(F.lit(1), F.size("first") - 1))).alias("at", "key"))
     single = staged(single, "single-keys")
     shared = single.groupBy("key").count().agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)), F.sum("count")).first()
     met = (shared[0] or 0) / (shared[1] or 1)
     # A set with n first shingles has n (n - 1) / 2 pairs of them, or n - 1 single ones that each may ask for a comparison.
     boundary = 1 + int(2 * (1 + met * COMPARISON_COST))
-    first = F.sort_array("first")
-    pairs = F.flatten(F.transform(first, lambda a, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda b: F.xxhash64(a, b))))
-    double = heads.where(F.size("first") <= boundary).select("node", "size", F.explode(pairs).alias("key"))
+    later = lambda i: F.slice("first", i + 2, F.size("first"))
+    pairs = F.flatten(F.transform("first", lambda a, i: F.transform(later(i), lambda b: F.struct(i.alias("at"), F.xxhash64(a, b).alias("key")))))
+    double = heads.where(F.size("first") <= boundary).select("node", "size", F.inline(pairs))
     # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
     lowest = heads.where(F.size("first") > boundary).agg(F.min("size")).first()[0]
     single = single.where(F.col("size") * least.denominator >= F.lit(lowest if lowest is not None else 2**62) * least.numerator)
