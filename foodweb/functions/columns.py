@@ -22,7 +22,7 @@ def id_scheme(identifier) -> Column:
 def parse_int32(text) -> Column:
     """A signed 32-bit decimal integer (optional minus, digits only, in range), else NULL."""
     text = col(text)
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def species_code(identifier, prefix: str = rules.SPECIES_CODE_PREFIX) -> Column:

@@ -72,7 +72,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchors).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Changes with the set of edges: their number and a sum of their hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of the node's connected component.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) shrink every component to a star
@@ -80,12 +85,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current)).checkpoint()
-        changed = stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count()
-        current = stepped
-        if changed == 0:
-            break
+    before, state = None, _state(current)
+    while state != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, state = state, _state(current)
     both = _both_ways(current)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()

@@ -314,6 +314,17 @@ SELECT dataset_id, interaction_type, count(*) AS n_rows, count(DISTINCT record_i
 FROM interaction_records GROUP BY dataset_id, interaction_type
 """
 
+LATE_RECORD_REPORT = """
+WITH lagging AS (
+  SELECT dataset_id, greatest(coalesce(epoch_us(max(last_seen_at) OVER (
+    ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(last_seen_at), 0), 0) AS lag
+  FROM record_arrivals
+)
+SELECT dataset_id, count(*) AS n_rows, count(*) FILTER (WHERE lag > 86400000000) AS n_late,
+       max(lag) // 1000000 AS max_lag_seconds
+FROM lagging GROUP BY dataset_id
+"""
+
 LATEST_RECORDS = """
 SELECT record_id, dataset_id, source_id, source_name, interaction_type, target_id, target_name, last_seen_at, n_deliveries
 FROM (SELECT *, count(*) OVER (PARTITION BY record_id) AS n_deliveries,

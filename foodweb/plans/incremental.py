@@ -35,10 +35,15 @@ def year_index(column="last_seen_at"):
     return F.year(C.utc_date(column)).cast("long")
 
 
-def batch_ids(records: DataFrame, index=None) -> list[int]:
-    """The batch ids present in the records, in order (a few dozen values, not rows)."""
+def batch_contents(records: DataFrame, index=None) -> list[tuple[int, int]]:
+    """The batches in the records, in order (a few dozen), each with a hash of its rows.
+
+    The hash changes when rows arrive for a period that was applied before, so such a batch is applied again.
+    """
     index = month_index() if index is None else index
-    return [r.batch for r in records.select(index.alias("batch")).distinct().orderBy("batch").collect()]
+    rows = F.sum(F.xxhash64("record_id", "last_seen_at", *INTERACTION_FIELDS).cast("decimal(38,0)"))
+    found = records.groupBy(index.alias("batch")).agg(F.count(F.lit(1)).alias("n"), rows.alias("rows"))
+    return [tuple(r) for r in found.select("batch", F.xxhash64("batch", "n", "rows")).orderBy("batch").collect()]
 
 
 # ---- distinct interactions ------------------------------------------------------------------
@@ -62,12 +67,15 @@ def interaction_table(store: BatchTable) -> DataFrame:
 
 
 def run_interaction_upsert(spark: SparkSession, records: DataFrame, root: str, index=None) -> DataFrame:
-    """Merge the records batch by batch (harvest year by default), skipping batches already committed."""
+    """Merge the records batch by batch (harvest year by default), skipping batches whose rows are all merged already.
+
+    A batch that has gained rows is merged again as a whole, which changes nothing for the rows merged before.
+    """
     store = BatchTable(spark, root)
     index = year_index() if index is None else index
-    for batch in batch_ids(records, index):
-        if not store.committed(batch):
-            upsert_interactions(store, records.where(index == batch), batch)
+    for batch, content in batch_contents(records, index):
+        if not store.committed(content):
+            upsert_interactions(store, records.where(index.eqNullSafe(F.lit(batch))), content)
     return interaction_table(store)
 
 
@@ -116,7 +124,8 @@ class MatrixBuilder:
         self.maps = (setup.staged(by_id, "links_by_id"), setup.staged(by_name, "links_by_name"))
         self.flags = setup.staged(setup.entry_flags, "entry_flags")
 
-    def _month_dir(self, batch_id: int) -> str | None:
+    def _latest_dir(self) -> str | None:
+        """The folder committed last: months may be applied in any order."""
         paths = self.months.paths()
         return paths[-1] if paths else None
 
@@ -136,11 +145,13 @@ class MatrixBuilder:
             return self.spark.createDataFrame([], LINK_SCHEMA)
         return self.spark.read.parquet(*paths)
 
-    def apply(self, records: DataFrame, batch_id: int) -> None:
-        if self.months.committed(batch_id):
+    def apply(self, records: DataFrame, month: int, content: int) -> None:
+        """Add a month of records; one whose rows (by their hash `content`) are all in already changes nothing."""
+        folder = f"{self.root}/data/month={month}/rows={content}/"
+        if any(path.startswith(folder) for path in self.months.paths()):
             return
-        previous = self._month_dir(batch_id)
-        attempt = f"{self.root}/data/month={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+        previous = self._latest_dir()
+        attempt = f"{folder}attempt-{uuid.uuid4().hex[:12]}"
         self.month_links(records).write.parquet(f"{attempt}/links")
         links = self.all_links(extra=attempt)
         reached = links.select("resolved_name", "resolved_id").distinct().withColumn("scheme", C.id_scheme("resolved_id"))
@@ -166,10 +177,10 @@ class MatrixBuilder:
             kept = self.spark.read.parquet(f"{previous}/matrix").join(affected, ["id", "name"], "left_anti")
             fresh = kept.unionByName(fresh)
         fresh.write.parquet(f"{attempt}/matrix")
-        self.months.commit(batch_id, attempt)
+        self.months.commit(len(self.months.paths()), attempt)
 
     def current(self) -> DataFrame:
-        latest = self._month_dir(0)
+        latest = self._latest_dir()
         return self.spark.read.parquet(f"{latest}/matrix")
 
 
@@ -183,11 +194,11 @@ def month_range(batch_id: int):
 
 
 def run_incremental_matrix(spark: SparkSession, tables: Tables, root: str, records: DataFrame | None = None) -> DataFrame:
-    """Apply every month not yet committed under `root`, in order; returns the stored matrix."""
+    """Apply every month with rows that are not yet in the store under `root`; returns the stored matrix."""
     records = tables.interaction_records if records is None else records
     builder = MatrixBuilder(spark, tables, root)
-    for batch in batch_ids(records):
-        builder.apply(records.where(month_range(batch)), batch)
+    for month, content in batch_contents(records):
+        builder.apply(records.where(month_range(month)), month, content)
     return builder.current()
 
 

@@ -357,8 +357,8 @@ def latest_records(spark, base_dir):
 
 
 def late_record_report(spark, base_dir):
-    """Per dataset, rows stored more than a day after rows with a later harvest time."""
-    return Q.late_record_report(Q.arrival_positions(Tables(spark, base_dir).interaction_records))
+    """Per dataset, rows that arrived more than a day after rows with a later harvest time."""
+    return Q.late_record_report(Tables(spark, base_dir).record_arrivals)
 
 
 def reciprocal_pairs(spark, base_dir):

@@ -71,6 +71,7 @@ DATASETS = _struct(
 NAME_CORRECTIONS = _struct(("name", _S), ("corrected_name", _S))
 
 NAME_STOPWORDS = _struct(("word", _S))
+RECORD_ARRIVALS = _struct(("arrival_no", _L), ("record_id", _L), ("dataset_id", _S), ("last_seen_at", _TS), ("arrived_at", _TS))
 
 TABLES = {
     "interaction_records": INTERACTION_RECORDS,
@@ -79,6 +80,7 @@ TABLES = {
     "datasets": DATASETS,
     "name_corrections": NAME_CORRECTIONS,
     "name_stopwords": NAME_STOPWORDS,
+    "record_arrivals": RECORD_ARRIVALS,
 }
 
 # The five term fields of an interaction, in export order.

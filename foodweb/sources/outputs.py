@@ -23,9 +23,11 @@ def write_tsv(frame: DataFrame, path: str, header: bool = False, order=None, sin
     With `order`, rows are sorted; with `single_file`, the sorted rows go to one part file in order
     (meant for reports, whose size is that of a summary rather than of the records).
     """
-    out = frame.orderBy(*order) if order else frame
     if single_file:
-        out = out.coalesce(1)
+        out = frame.repartition(1)
+        out = out.sortWithinPartitions(*order) if order else out
+    else:
+        out = frame.orderBy(*order) if order else frame
     writer = (
         out.write.option("sep", "\t").option("header", str(header).lower()).option("quote", "")
         .option("escape", "").option("emptyValue", "").option("nullValue", "")

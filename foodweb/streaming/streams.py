@@ -12,6 +12,8 @@ RocksDB state store provider keeps that state on local disk instead of the execu
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,11 +191,12 @@ def run_breadth_by_order(spark: SparkSession, source: str, tables: Tables, work:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not breadth_table.committed(batch_id):
-            plan = DietPlan(tables, stage_dir=f"{work}/stages/batch-{batch_id}")
+            attempt = f"{work}/stages/{batch_id}-{uuid.uuid4().hex[:12]}"  # a stopped attempt leaves its folder behind
+            plan = DietPlan(tables, stage_dir=f"{attempt}/batch")
             plan.edges = batch
             pair_table.write(plan.namespace_pairs, batch_id)
             everything = pair_table.read().drop("batch_id").distinct()
-            full = DietPlan(tables, stage_dir=f"{work}/stages/breadth-{batch_id}")
+            full = DietPlan(tables, stage_dir=f"{attempt}/breadth")
             full.namespace_pairs = everything
             breadth_table.write(full.rank_pass("order").breadth, batch_id)
 

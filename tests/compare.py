@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("interaction_records", "taxon_links", "taxon_cache", "datasets", "name_corrections", "name_stopwords")
+TABLE_NAMES = ("interaction_records", "taxon_links", "taxon_cache", "datasets", "name_corrections", "name_stopwords", "record_arrivals")
 
 
 def duckdb_over(base_dir: str):

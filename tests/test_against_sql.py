@@ -56,6 +56,7 @@ CHECKED = [
     "dataset_contribution",
     "interaction_types_by_dataset",
     "latest_records",
+    "late_record_report",
     "reciprocal_pairs",
     "raw_prey_richness",
     "term_cache_lineages",

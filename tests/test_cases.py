@@ -175,3 +175,15 @@ def test_rank_parts_and_codes(spark):
         C.species_code("id").alias("code"),
     ).collect()
     assert [(r.o, r.code) for r in got] == [(None, 12), (None, None), (None, -2147483648), ("A", None)]
+
+
+def test_species_code_with_a_line_feed_is_invalid(spark):
+    frame = spark.createDataFrame([("FBC:FB:SpecCode:12",), ("FBC:FB:SpecCode:12\n",)], "id string")
+    assert [r[0] for r in frame.select(C.species_code("id")).collect()] == [12, None]
+
+
+def test_long_chains_are_one_component(spark):
+    from foodweb.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "u long, v long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}

@@ -34,10 +34,10 @@ def test_upsert_does_not_depend_on_batching_and_ignores_reapplied_batches(spark,
     _same(I.interaction_table(store), _direct_upsert(records))
 
 
-def test_upsert_resumes_from_the_last_committed_batch(spark, small_dir):
+def test_upsert_picks_up_rows_of_a_year_that_was_merged_before(spark, small_dir):
     records = Tables(spark, small_dir).interaction_records
     root = tempfile.mkdtemp(prefix="foodweb-upsert-")
-    I.run_interaction_upsert(spark, records.where(F.year("last_seen_at") < 2021), root)
+    I.run_interaction_upsert(spark, records.where(F.col("last_seen_at") < "2021-06-15"), root)
     _same(I.run_interaction_upsert(spark, records, root), _direct_upsert(records))
 
 
@@ -54,7 +54,8 @@ def test_incremental_matrix_resumes_and_matches_the_whole_matrix(spark, small_di
     tables = Tables(spark, small_dir)
     year = tables.interaction_records.where(F.year("last_seen_at") == 2019)
     root = tempfile.mkdtemp(prefix="foodweb-matrix-")
-    first_half = year.where(F.month("last_seen_at") <= 6)
+    # February comes late, and June in two parts.
+    first_half = year.where((F.month("last_seen_at") != 2) & (F.col("last_seen_at") < "2019-06-10"))
     I.run_incremental_matrix(spark, tables, root, records=first_half)
     again = I.run_incremental_matrix(spark, tables, root, records=first_half)  # rerunning changes nothing
     got = I.run_incremental_matrix(spark, tables, root, records=year)

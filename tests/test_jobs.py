@@ -66,45 +66,21 @@ def test_quarantine_splits_records(spark, odd_dir):
     assert store.read("species_code_quarantine").where(F.col("valid")).count() == 0
 
 
-def _brute_late(rows, threshold_hours=24.0):
-    """Running maximum over arrival order (file, row), row by row."""
-    out, best = {}, None
-    for _, _, dataset, t in sorted(rows, key=lambda r: (r[0], r[1])):
-        late = best is not None and (best - t) / 3600.0 > threshold_hours
-        out[dataset] = out.get(dataset, 0) + late
-        best = t if best is None else max(best, t)
-    return out
-
-
 def test_late_records_match_a_row_by_row_scan(spark):
     import random
 
-    rng = random.Random(5)
-    rows = []
-    for f in ("b-file", "a-file", "c-file"):
-        for i in range(50):
-            t = rng.randint(0, 200) * 3600 + (0 if rng.random() > 0.1 else -rng.randint(30, 90) * 3600)
-            rows.append((f, i, rng.choice(["ds-x", "ds-y"]), t))
-    frame = spark.createDataFrame(rows, "_file string, _row long, dataset_id string, t long").select(
-        "_file", "_row", "dataset_id", F.timestamp_seconds("t").alias("last_seen_at"))
-    from foodweb.operators.quality import late_record_report
-
-    got = {r.dataset_id: r.n_late for r in late_record_report(frame, block_rows=7).collect()}
-    want = _brute_late(rows)
-    assert got == want
-
-
-def test_late_records_are_found_by_block_scan(spark):
-    rows = [(i, "ds-a" if i % 2 else "ds-b", i * 3600) for i in range(40)]
-    rows[30] = (30, "ds-a", 3 * 3600)  # stored long after rows with later harvest times
-    frame = spark.createDataFrame(rows, "record_id long, dataset_id string, t long").select(
-        "record_id", "dataset_id", F.timestamp_seconds("t").alias("last_seen_at"),
-        F.lit("f").alias("_file"), F.col("record_id").alias("_row"))
     from foodweb.operators.quality import late_record_report
 
-    report = {r.dataset_id: r for r in late_record_report(frame, block_rows=8).collect()}
-    assert report["ds-a"].n_late == 1 and report["ds-b"].n_late == 0
-    assert report["ds-a"].max_delay_hours == 29 - 3
+    rng = random.Random(5)
+    rows = [(rng.choice(["ds-x", "ds-y"]), rng.randint(0, 400) * 3600, rng.randint(0, 90) * 600) for _ in range(200)]
+    want = {}
+    for dataset, seen, arrived in rows:
+        lag = max(0, max((s for _, s, a in rows if a < arrived), default=0) - seen)
+        n, late, most = want.get(dataset, (0, 0, 0))
+        want[dataset] = (n + 1, late + (lag > 86_400), max(most, lag))
+    frame = spark.createDataFrame(rows, "dataset_id string, seen long, arrived long").select(
+        "dataset_id", F.timestamp_seconds("seen").alias("last_seen_at"), F.timestamp_seconds("arrived").alias("arrived_at"))
+    assert {r[0]: tuple(r)[1:] for r in late_record_report(frame).collect()} == want
 
 
 def test_report_export_writes_sorted_files(spark, small_dir):
