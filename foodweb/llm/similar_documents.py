@@ -37,7 +37,7 @@ COMPARISON_COST = 20
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -210,7 +210,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     double = heads.where(F.size("first") <= boundary).select("node", "size", F.inline(pairs))
     # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
     lowest = heads.where(F.size("first") > boundary).agg(F.min("size")).first()[0]
-    single = single.where(F.col("size") * least.denominator >= F.lit(lowest if lowest is not None else 2**62) * least.numerator)
+    single = single.where(F.lit(False) if lowest is None else F.col("size") * least.denominator >= lowest * least.numerator)
     keys = single.unionByName(double).distinct()
     keys = staged(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"), "keys")
 
