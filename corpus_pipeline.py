@@ -13,14 +13,21 @@ from foodweb.llm.staging import staged
 from foodweb.llm.tokens import tokenizer_file
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Texts reach Python a thousand at a time: long ones would fill a worker's memory at Spark's default of ten thousand."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without letters, and those that fit two languages alike."""
+    _short_batches(spark)
     found = identify_languages(docs, learn_languages(docs), keep=tuple(docs.columns))
     return found.where(~F.col("rejected")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are nearly the same (five-word shingles, similarity 0.8), keep the one with the smallest doc_id."""
+    _short_batches(spark)
     groups = similar_groups(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").select(docs.columns)
@@ -28,11 +35,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in the texts; all documents stay."""
+    _short_batches(spark)
     return mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, with the sequence of 1,024 tokens and the place in it that each piece takes."""
+    _short_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 

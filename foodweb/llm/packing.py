@@ -37,9 +37,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                          StructField("length", LongType()), StructField("ids_crc32", LongType()),
                          *[StructField("ids", BinaryType())] * keep_ids])
 
+    def filled(doc_ids: pa.Array, rows: list[int], cuts: list[tuple]) -> pa.RecordBatch:
+        piece, start, length, crc, parts = zip(*cuts)
+        columns = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)),
+                   *[pa.array(parts, pa.binary())] * keep_ids]
+        return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(rows)), *columns], names=schema.names)
+
     def run(batches):
         for batch in batches:
-            rows, cuts = [], []
+            rows, cuts, tokens = [], [], 0
             for row, ids in enumerate(encode_texts(model.value, batch.column(1).to_pylist())):
                 ids += end
                 n = len(ids) // 4
@@ -49,11 +55,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                     part = ids[4 * start:4 * stop]
                     rows.append(row)
                     cuts.append((piece, start, stop - start, zlib.crc32(part), part if keep_ids else None))
+                tokens += n
+                if tokens >= 1_000_000:
+                    yield filled(batch.column(0), rows, cuts)
+                    rows, cuts, tokens = [], [], 0
             if rows:
-                piece, start, length, crc, parts = zip(*cuts)
-                columns = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)),
-                           *[pa.array(parts, pa.binary())] * keep_ids]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names=schema.names)
+                yield filled(batch.column(0), rows, cuts)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
