@@ -65,8 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths whose sum is `gap`, the largest first; None if there are none."""
+def exact_fill(left: np.ndarray, gap: int, most: int = 3) -> tuple[int, ...] | None:
+    """One, two or three available lengths (at most `most`) whose sum is `gap`, the largest first; None if there are none."""
     if gap == 0:
         return ()
     if left[gap]:
@@ -77,7 +77,9 @@ def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
         fits = np.flatnonzero((left[a] > 0) & (left[total - a] > (a == total - a)))
         return (int(a[fits[0]]), int(total - a[fits[0]])) if len(fits) else None
 
-    if found := pair(gap, gap - 1):
+    if most < 2:
+        return None
+    if (found := pair(gap, gap - 1)) or most < 3:
         return found
     for a in np.flatnonzero(left[:gap - 1])[::-1]:
         if 3 * a < gap:
@@ -93,40 +95,41 @@ def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 def plan_patterns(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths and how often each is used; together they use up `counts`.
 
-    First, from the longest piece down, gaps are filled exactly by one, two or three other pieces, as often as
-    the counts allow. Each remaining piece then opens a sequence that takes the longest piece that fits, again
-    and again.
+    Filling gaps with several short pieces can leave too few of them for later gaps. So there are three plans, with
+    up to three, two or one pieces in a gap that is filled exactly, and the one with the fewest sequences counts.
+    """
+    plans = [_plan(counts, capacity, most) for most in (3, 2, 1)]
+    return min(plans, key=lambda patterns: sum(times for _, times in patterns))
+
+
+def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
+    """From the longest piece down, fill the gap beside each one exactly if other pieces can.
+
+    Otherwise the gap takes the longest piece that fits, again and again. Each pattern is used as often as the
+    counts allow.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
         left[length] = count
-    patterns: list[tuple[tuple[int, ...], int]] = []
-
-    def use(parts: tuple[int, ...]) -> None:
-        times = min(int(left[length]) // uses for length, uses in Counter(parts).items())
-        for length in parts:
-            left[length] -= times
-        patterns.append((parts, times))
-
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            left[longest] -= 1
-            others = exact_fill(left, capacity - longest)
-            left[longest] += 1
-            if others is None:
-                break
-            use((longest, *others))
+    patterns = []
     for longest in range(capacity, 0, -1):
         while left[longest]:
             parts, room = [longest], capacity - longest
             left[longest] -= 1
-            while room and len(fits := np.flatnonzero(left[:room + 1])):
-                parts.append(int(fits[-1]))
-                left[parts[-1]] -= 1
-                room -= parts[-1]
+            if exact := exact_fill(left, room, most):
+                parts += exact
+            else:
+                while room and len(fits := np.flatnonzero(left[:room + 1])):
+                    parts.append(int(fits[-1]))
+                    left[parts[-1]] -= 1
+                    room -= parts[-1]
+                for length in parts[1:]:
+                    left[length] += 1
+            left[longest] += 1
+            times = min(int(left[length]) // uses for length, uses in Counter(parts).items())
             for length in parts:
-                left[length] += 1
-            use(tuple(parts))
+                left[length] -= times
+            patterns.append((tuple(parts), times))
     return patterns
 
 
