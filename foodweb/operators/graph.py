@@ -21,7 +21,7 @@ def trophic_levels(links: DataFrame, rounds: int = 50, checkpoint_every: int = 5
     consumers; only the consumer-to-consumer links take part in the iteration.
     """
     checkpoint_root(links.sparkSession)
-    links = links.select("consumer", "resource").where(F.col("consumer") != F.col("resource")).distinct()
+    links = links.select("consumer", "resource").where(F.col("consumer") != F.col("resource")).distinct().checkpoint()
     consumers = links.select(F.col("consumer").alias("node")).distinct()
     dynamic = links.join(consumers.withColumnRenamed("node", "resource"), "resource", "left_semi").checkpoint()
     counts = links.groupBy("consumer").agg(F.count(F.lit(1)).alias("n_resources"))

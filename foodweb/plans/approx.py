@@ -11,16 +11,16 @@ from foodweb.plans.study import plan_for
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_prey_richness(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct provided prey terms per fish predator.
+def approx_prey_richness(spark: SparkSession, base_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct provided prey terms per fish predator.
 
-    The sketch is merged partially before the shuffle, so a predator with a huge number of edges costs one
-    fixed-size sketch per task rather than its distinct terms.
+    The sketches are merged partially before the shuffle. A sketch starts as a short list of hashes and grows to at
+    most 2**log2_buckets bytes, so that a predator with few prey terms costs little and one with many a fixed size.
     """
     edges = plan_for(spark, base_dir).namespace_edges
-    term = F.struct("prey_id", "prey_name")
+    term = F.xxhash64(F.col("prey_id").isNull(), "prey_id", "prey_name")  # a hash leaves nulls out
     return edges.groupBy("pred_id", "pred_name").agg(
-        F.approx_count_distinct(term, rsd).cast("long").alias("est_prey_terms")
+        F.hll_sketch_estimate(F.hll_sketch_agg(term, log2_buckets)).alias("est_prey_terms")
     )
 
 

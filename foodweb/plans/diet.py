@@ -21,6 +21,7 @@ from foodweb import rules
 from foodweb.functions import columns as C
 from foodweb.session import fresh_dir
 from foodweb.operators import edges as E
+from foodweb.operators import names as N
 from foodweb.operators import resolve as R
 from foodweb.schemas import PAIR_RANK_FIELDS
 from foodweb.sources.tables import Tables
@@ -34,6 +35,7 @@ class DietPlan:
     """All stages of the study over one set of tables.
 
     `records` replaces the interaction_records table (for example, rows before a cutoff).
+    With `clean_names`, provided names lose their stop words and are corrected before they are looked up.
     With `stage=True` the intermediates that several outputs share are written once as Parquet under the
     session's checkpoint folder and read back: this cuts the lineage, lets later stages reuse them instead
     of recomputing their whole subtree, and keeps finished work when an executor is lost.
@@ -42,8 +44,9 @@ class DietPlan:
     def __init__(self, tables: Tables, records: DataFrame | None = None, namespace: str = rules.FISH_NAMESPACE,
                  cap: int = rules.MAX_LINKS_PER_TERM, categories=rules.DIET_CATEGORIES,
                  code_prefix: str = rules.SPECIES_CODE_PREFIX, stage: bool = True, stage_dir: str | None = None,
-                 link_maps: tuple[DataFrame, DataFrame] | None = None):
+                 link_maps: tuple[DataFrame, DataFrame] | None = None, clean_names: bool = False):
         self.tables = tables
+        self.clean_names = clean_names
         if link_maps is not None:
             self.link_maps = link_maps
         self.stage_enabled = stage
@@ -100,7 +103,13 @@ class DietPlan:
 
     def links_of(self, terms: DataFrame) -> DataFrame:
         """Capped (term_id, term_name, resolved_id) links of distinct terms."""
-        return R.lookup(terms, *self.link_maps)
+        if not self.clean_names:
+            return R.lookup(terms, *self.link_maps)
+        named = terms.where(F.col("term_name").isNotNull())
+        cleaned = N.clean_names(named, self.tables.name_stopwords, self.tables.name_corrections, column="term_name")
+        terms = terms.join(cleaned, "term_name", "left")
+        found = R.lookup(terms.select("term_id", F.col("clean_name").alias("term_name")).distinct(), *self.link_maps)
+        return R.join_on_terms(terms, found, ("term_id", "clean_name"), TERM).select(*TERM, "resolved_id")
 
     # ---- first job: edges with resolved predators ---------------------------------------
     @cached_property
@@ -168,6 +177,12 @@ class DietPlan:
         missing = R.join_on_terms(self.namespace_edges, self.matched_prey_terms, PREY, TERM, how="left_anti")
         return missing.select(*PREY, *PRED, F.lit(rules.NONE).alias("relation"))
 
+    @cached_property
+    def unmatched_prey_terms(self) -> DataFrame:
+        """Distinct prey terms of namespace edges that have no entry."""
+        missing = R.join_on_terms(self.prey_terms, self.matched_prey_terms, TERM, how="left_anti")
+        return missing.select(F.col("term_id").alias("prey_id"), F.col("term_name").alias("prey_name"))
+
     @cached_property
     def match_summary(self) -> DataFrame:
         per_term = self.namespace_edges.groupBy(*PREY).agg(F.count(F.lit(1)).alias("n"))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from foodweb.operators import graph as G
 from foodweb.operators import resolve as R
+from foodweb.plans.diet import PREY, TERM
 from foodweb.plans.study import plan_for
 from foodweb.sources.tables import Tables
 
 
 def trophic_levels(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
     """Level of every entry in the fish food web after `rounds` rounds (consumer = predator entry)."""
-    links = plan_for(spark, base_dir).path_links.select(
+    plan = plan_for(spark, base_dir)
+    links = R.join_on_terms(plan.namespace_pairs, plan.prey_links, PREY, TERM).select(
         F.col("pred_id").alias("consumer"), F.col("resolved_id").alias("resource")
     )
     return G.trophic_levels(links, rounds)

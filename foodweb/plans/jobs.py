@@ -25,12 +25,22 @@ def _plan(spark, base_dir, store: OutputStore) -> DietPlan:
 
 
 def prepare_edges_job(spark: SparkSession, base_dir: str, store: OutputStore) -> DietPlan:
-    """Distinct interactions, label list, oriented edges and predator-resolved edges."""
+    """Distinct interactions, label list, oriented edges, predator-resolved edges and those of fish predators."""
     plan = _plan(spark, base_dir, store)
     plan.interactions = plan.spark.read.parquet(store.write("interactions", plan.interactions))
     store.write_tsv("interaction_labels", plan.labels, order=["interaction_type"], single_file=True)
     plan.edges = plan.spark.read.parquet(store.write("oriented_edges", plan.edges))
     store.write("resolved_edges", plan.resolved_edges)
+    plan.namespace_edges = plan.spark.read.parquet(store.write("namespace_edges", plan.namespace_edges))
+    return plan
+
+
+def _stored_plan(spark, base_dir, store: OutputStore) -> DietPlan:
+    """A plan that goes on from the edges this run has written, without reading the records again."""
+    plan = _plan(spark, base_dir, store)
+    plan.interactions = store.read("interactions", own=True)
+    plan.edges = store.read("oriented_edges", own=True)
+    plan.namespace_edges = store.read("namespace_edges", own=True)
     return plan
 
 
@@ -39,7 +49,6 @@ def breadth_job(spark: SparkSession, base_dir: str, store: OutputStore, rank: st
     plan = plan or _plan(spark, base_dir, store)
     p = plan.rank_pass(rank)
     store.write(f"{rank}_matched_links", p.ranked_links)
-    store.write(f"{rank}_unmatched_links", plan.unmatched_prey)
     store.write(f"{rank}_prey_map", p.prey_map)
     store.write_tsv(f"{rank}_likely_homonyms", p.homonyms, order=list(p.homonyms.columns), single_file=True)
     store.write(f"{rank}_pred_prey", p.pred_prey)
@@ -73,30 +82,35 @@ def quarantine_job(spark: SparkSession, base_dir: str, store: OutputStore) -> No
     store.write("species_code_quarantine", codes.where(~F.col("valid")))
 
 
-STEPS = ("prepare_edges", "breadth_order", "breadth_class", "category_matrix")
+STEPS = ("prepare_edges", "breadth_order", "breadth_class", "category_matrix", "quarantine", "latest_records")
 
 
 def run_diet_study(spark: SparkSession, base_dir: str, out_root: str, run_id: str | None = None) -> OutputStore:
-    """Run the four jobs in order into `out_root`; with the id of a stopped run, resume it."""
+    """Run the four jobs, the record checks and the latest deliveries into `out_root`; resume a stopped run by its id."""
     store = OutputStore(spark, out_root, run_id)
-    plan = _plan(spark, base_dir, store)
-    for step in STEPS:
+    if not store.committed("_step_prepare_edges"):
+        prepare_edges_job(spark, base_dir, store)
+        store.mark("_step_prepare_edges")
+    plan = _stored_plan(spark, base_dir, store)
+    for step in STEPS[1:]:
         if store.committed(f"_step_{step}"):
             continue
-        if step == "prepare_edges":
-            prepare_edges_job(spark, base_dir, store)
-        elif step == "breadth_order":
+        if step == "breadth_order":
             breadth_job(spark, base_dir, store, "order", plan)
         elif step == "breadth_class":
             breadth_job(spark, base_dir, store, "class", plan)
-        else:
+        elif step == "category_matrix":
             matrix_job(spark, base_dir, store, plan)
+        elif step == "quarantine":
+            quarantine_job(spark, base_dir, store)
+        else:
+            store.write("latest_records", Q.latest_deliveries(plan.tables.interaction_records))
         store.mark(f"_step_{step}")
     return store
 
 
 def full_diet_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All four jobs run into a fresh folder; the result lists every output written."""
+    """All jobs run into a fresh folder; the result lists every output written."""
     return run_diet_study(spark, base_dir, fresh_dir(spark, "diet-run")).manifest()
 
 

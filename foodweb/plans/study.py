@@ -409,7 +409,7 @@ def name_cleanup_gain(spark, base_dir):
     """Unmatched prey terms that would resolve by name after cleaning."""
     plan = plan_for(spark, base_dir)
     t = plan.tables
-    return N.name_cleanup_gain(plan.unmatched_prey, t.taxon_links, t.taxon_cache, t.name_stopwords,
+    return N.name_cleanup_gain(plan.unmatched_prey_terms, t.taxon_links, t.taxon_cache, t.name_stopwords,
                                t.name_corrections)
 
 

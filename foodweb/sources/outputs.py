@@ -70,8 +70,9 @@ class OutputStore:
         """Whether this run has committed `name`."""
         return any(r["name"] == name and r["run_id"] == self.run_id for r in self._rows())
 
-    def path(self, name: str) -> str | None:
-        rows = [r for r in self._rows() if r["name"] == name]
+    def path(self, name: str, own: bool = False) -> str | None:
+        """Where `name` was written last, by any run or by this one."""
+        rows = [r for r in self._rows() if r["name"] == name and (not own or r["run_id"] == self.run_id)]
         return max(rows, key=lambda r: r["committed_at"])["path"] if rows else None
 
     def _new_path(self, name: str) -> str:
@@ -93,8 +94,8 @@ class OutputStore:
         """Commit a step marker that carries no data."""
         self._commit(name, "marker", "")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, own: bool = False) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, own))
 
     def manifest(self) -> DataFrame:
         """The outputs of this run, one row per name."""

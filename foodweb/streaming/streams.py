@@ -123,14 +123,19 @@ def with_resolvable_flag(frame: DataFrame, links: DataFrame, cache: DataFrame, i
 
 def run_unmatched_prey_counts(spark: SparkSession, source: str, tables: Tables, work: str,
                               files_per_trigger: int | None = None) -> DataFrame:
+    """Count feeding rows per day and prey term in each micro-batch, then look the terms up: a prey on very many
+    records reaches the lookup as one row per day. Counts of the batches add up."""
     stream = prey_term(record_stream(spark, source, files_per_trigger).where(is_feeding()))
-    flagged = with_resolvable_flag(stream, tables.taxon_links, tables.taxon_cache, "_prey_id", "_prey_name")
-    counts = flagged.groupBy(_day().alias("day")).agg(
-        F.count(F.lit(1)).alias("n_feeding"), F.sum((~F.col("_resolves")).cast("long")).alias("n_unresolved")
-    )
-    table = BatchTable(spark, f"{work}/unmatched")
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, i: table.write(df, i)), "unmatched", work)
-    return table.latest(["day"])
+    table = BatchTable(spark, f"{work}/unmatched", "day date, n_feeding long, n_unresolved long")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        terms = batch.groupBy("day", "_prey_id", "_prey_name").agg(F.count(F.lit(1)).alias("n"))
+        flagged = with_resolvable_flag(terms, tables.taxon_links, tables.taxon_cache, "_prey_id", "_prey_name")
+        table.write(flagged.groupBy("day").agg(
+            F.sum("n").alias("n_feeding"), F.sum(F.when(F.col("_resolves"), 0).otherwise(F.col("n"))).alias("n_unresolved")), batch_id)
+
+    _run(stream.select(_day().alias("day"), "_prey_id", "_prey_name").writeStream.foreachBatch(add), "unmatched", work)
+    return table.read().groupBy("day").agg(F.sum("n_feeding").alias("n_feeding"), F.sum("n_unresolved").alias("n_unresolved"))
 
 
 def streaming_unmatched_prey_counts(spark: SparkSession, base_dir: str) -> DataFrame:

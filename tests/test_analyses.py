@@ -170,7 +170,8 @@ def test_class_guesser_beats_majority_class_on_held_out_names(spark, data_root):
     winners = study.rank_winners_class(spark, base).where(F.col("prey_name").isNotNull()).select(
         "prey_id", "prey_name", F.col("rank_name").alias("label_name")
     )
-    train, test = winners.randomSplit([0.8, 0.2], seed=11)
+    held_out = F.pmod(F.xxhash64("prey_name"), F.lit(5)) == 0  # a name is on one side only
+    train, test = winners.where(~held_out), winners.where(held_out)
     model = learning.fit_class_guesser(train)
     scored = model.transform(test).collect()
     accuracy = sum(r.predicted_class == r.label_name for r in scored) / len(scored)

@@ -112,6 +112,21 @@ def test_homonyms_and_ambiguous_ids(spark):
     assert matrix[2].Categories_matched == 1
 
 
+def test_cleaned_names_reach_entries(spark):
+    tables = ambiguity_tables(spark)
+    tables.interaction_records = records_of(spark, [
+        ("P1", "cod", "eats", None, "unidentified  Moruss"),  # a stop word, stray space and a misspelling
+        ("P1", "cod", "eats", "Y2", None),
+        ("P2", "ray", "eats", None, "nothing known"),
+    ])
+    tables.name_stopwords = spark.createDataFrame([("unidentified",)], "word string")
+    tables.name_corrections = spark.createDataFrame([("Moruss", "Morus")], "name string, corrected_name string")
+    reached = {(r.term_id, r.term_name, r.resolved_id) for r in DietPlan(tables, stage=False, clean_names=True).prey_links.collect()}
+    by_id = (("Y2", None, "GBIF:3"),)
+    assert reached == {*((None, "unidentified  Moruss", x) for x in ("GBIF:1", "GBIF:2", "ITIS:9")), *by_id}
+    assert {tuple(r) for r in DietPlan(tables, stage=False).prey_links.collect()} == set(by_id)
+
+
 def test_vote_tie_and_scopes(spark):
     plan = DietPlan(ambiguity_tables(spark), stage=False)
     p = plan.rank_pass("order")

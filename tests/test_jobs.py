@@ -34,7 +34,8 @@ def test_full_run_writes_every_output_and_resumes(spark, small_dir):
     resumed = jobs.run_diet_study(spark, small_dir, root, run_id="run-a")
     names = {r.name for r in resumed.manifest().collect()}
     assert {"interactions", "interaction_labels", "oriented_edges", "resolved_edges", "order_breadth",
-            "class_breadth", "diet_matrix", "path_links", "order_prey_frequency"} <= names
+            "class_breadth", "diet_matrix", "path_links", "order_prey_frequency", "path_unmatched", "records_quarantine"} <= names
+    _same(resumed.read("latest_records"), study.latest_records(spark, small_dir))
     assert sum(r.name == "interactions" for r in resumed.manifest().collect()) == 1
     again = jobs.run_diet_study(spark, small_dir, root, run_id="run-a")
     assert again.manifest().count() == resumed.manifest().count()

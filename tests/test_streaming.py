@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
+from foodweb.operators import resolve as R
+from foodweb.operators.quality import is_feeding
 from foodweb.plans import study
 from foodweb.sources.tables import Tables
 from foodweb.streaming import streams
@@ -66,6 +68,21 @@ def test_breadth_stream_matches_batch_breadth(spark, split_source, small_dir):
     _same(got, study.breadth_by_order(spark, small_dir))
 
 
+def test_unmatched_counts_resume_and_match_batch(spark, split_source, small_dir):
+    work = tempfile.mkdtemp(prefix="foodweb-stream-work-")
+    first, everything = _sources(split_source)
+    tables = Tables(spark, small_dir)
+    streams.run_unmatched_prey_counts(spark, first, tables, work, files_per_trigger=2)
+    got = streams.run_unmatched_prey_counts(spark, everything, tables, work, files_per_trigger=2)
+    prey = streams.prey_term(tables.interaction_records.where(is_feeding())).select(
+        F.to_date("last_seen_at").alias("day"), F.col("_prey_id").alias("term_id"), F.col("_prey_name").alias("term_name"))
+    found = R.term_links(prey.select("term_id", "term_name").distinct(), tables.taxon_links, tables.taxon_cache)
+    found = found.select("term_id", "term_name").distinct().withColumn("hit", F.lit(1))
+    want = R.join_on_terms(prey, found, ("term_id", "term_name"), how="left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_feeding"), F.sum(F.col("hit").isNull().cast("long")).alias("n_unresolved"))
+    _same(got, want)
+
+
 def test_dataset_activity_matches_batch(spark, split_source, small_dir):
     work = tempfile.mkdtemp(prefix="foodweb-stream-work-")
     first, everything = _sources(split_source)
