@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                     rows.append(row)
                     cuts.append((piece, start, stop - start, zlib.crc32(part), part if keep_ids else None))
                 tokens += n
-                if tokens >= 1_000_000:
+                if tokens >= 250_000:
                     yield filled(batch.column(0), rows, cuts)
                     rows, cuts, tokens = [], [], 0
             if rows:

@@ -29,8 +29,6 @@ from foodweb.llm.staging import staged
 #: Counters for how often shingles occur; a shingle shares its counter with others, which only affects speed.
 COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
-#: Bits of the filter that finds the documents to compare; more documents than bits only make it let more pass.
-FILTER_BITS = 1 << 22
 #: What comparing two sets costs, in keys written.
 COMPARISON_COST = 20
 
@@ -98,23 +96,6 @@ def similar(size_a: Column, size_b: Column, shared: Column, least: Fraction) ->
     return least.denominator * shared >= least.numerator * (size_a + size_b - shared)
 
 
-def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows of `docs` with a wanted doc_id, and few others, found without a shuffle by the bits of a filter of fixed size."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared, names = docs.sparkSession.sparkContext.broadcast(bits), docs.columns
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
-            found = batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1))
-            yield pa.RecordBatch.from_arrays(found.columns[:-1], names=names)
-
-    return docs.withColumn("_slot", slot).mapInArrow(keep, docs.schema)
-
-
 def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Those of the pairs a, b whose sets are similar."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -217,8 +198,8 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     def sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted nodes, from the texts of the documents that they are named after."""
         named = staged(signed.join(wanted.withColumnRenamed("node", "row"), "row", "left_semi").select("doc_id", "digest", F.col("row").alias("node")), "wanted")
-        texts = _likely(docs.select("doc_id", "text"), named).join(named.select(F.col("doc_id").alias("wanted")).distinct(),
-                                                                  F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        # The ids are in a stored table, so Spark knows their size and moves the texts only if there are too many to broadcast.
+        texts = docs.select("doc_id", "text").join(named.select(F.col("doc_id").alias("wanted")), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         made = StructType([StructField("digest", BinaryType()), StructField("shingles", ArrayType(LongType()))])
 
         def work(column: pa.Array) -> list[pa.Array]:

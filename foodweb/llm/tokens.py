@@ -18,9 +18,9 @@ from pyspark.sql import SparkSession
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Pieces that a cache holds before it starts anew.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 150_000
 #: Characters of text that are encoded together, unless one text alone is longer.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
