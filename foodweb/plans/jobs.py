@@ -15,7 +15,7 @@ from foodweb.operators import quality as Q
 from foodweb.plans.diet import DietPlan
 from foodweb.session import fresh_dir
 from foodweb.sources.outputs import OutputStore
-from foodweb.sources.tables import Tables
+from foodweb.sources.tables import Tables, TextTables
 
 PATH_HEADER = ("predId", "predName", "preyId", "preyName", "preyPathIds", "preyPath")
 
@@ -72,6 +72,14 @@ def matrix_job(spark: SparkSession, base_dir: str, store: OutputStore, plan: Die
     return plan.category_matrix
 
 
+def matrix_from_text(spark: SparkSession, tables: TextTables) -> DataFrame:
+    """The matrix job from tab-separated inputs, written into a fresh folder; returns the matrix, sorted."""
+    store = OutputStore(spark, fresh_dir(spark, "matrix-from-text"))
+    plan = DietPlan(tables, stage_dir=store.stage_dir)
+    store.write_tsv("diet_matrix", plan.category_matrix, header=True, order=["id", "name"], single_file=True)
+    return plan.category_matrix.orderBy("id", "name")
+
+
 def quarantine_job(spark: SparkSession, base_dir: str, store: OutputStore) -> None:
     """Failing records and invalid species codes go to quarantine tables; passing records are kept as they are."""
     t = Tables(spark, base_dir)

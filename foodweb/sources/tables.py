@@ -7,6 +7,7 @@ scan. TSV files are read without quote handling: a leading double quote is data,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foodweb import schemas
@@ -58,3 +59,28 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+#: Where a wide interaction export has the fields of an interaction, counted from 1.
+EXPORT_POSITIONS = {"source_id": 2, "source_name": 3, "interaction_type": 13, "target_id": 15, "target_name": 16}
+
+
+def read_export(spark: SparkSession, path: str, positions: dict[str, int] | None = None) -> DataFrame:
+    """Fields of a headerless tab-separated export, picked by position; fields after the last one are not parsed."""
+    positions = positions or EXPORT_POSITIONS
+    wide = read_tsv(spark, path, [f"field_{i}" for i in range(1, max(positions.values()) + 1)])
+    return wide.select(*[F.col(f"field_{at}").alias(name) for name, at in positions.items()])
+
+
+class TextTables:
+    """The inputs of a study as headerless tab-separated text, gzipped or not; an empty field is NULL.
+
+    The dictionaries have the fields of `taxon_links` and `taxon_cache` in their declared order. Gzipped files
+    can't be split, so a large export should come as a folder of many files.
+    """
+
+    def __init__(self, spark: SparkSession, interactions: str, links: str, cache: str, positions: dict[str, int] | None = None):
+        self.spark = spark
+        self.interaction_records = read_export(spark, interactions, positions)
+        self.taxon_links = read_tsv(spark, links, schemas.TAXON_LINKS.names)
+        self.taxon_cache = read_tsv(spark, cache, schemas.TAXON_CACHE.names)

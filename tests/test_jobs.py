@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from foodweb.plans import jobs, study
+from foodweb.session import fresh_dir
 from foodweb.sources.outputs import OutputStore, write_tsv
-from foodweb.sources.tables import read_tsv, read_tsv_header
+from foodweb.sources.tables import read_export, read_tsv, read_tsv_header
 
 
 def _same(got, want):
@@ -93,3 +94,14 @@ def test_report_export_writes_sorted_files(spark, small_dir):
     breadth = read_tsv(spark, store.path("class_breadth"), ["pred_id", "pred_name", "n_ranks", "n_ranks_total"])
     _same(breadth, study.breadth_by_class(spark, small_dir).select(
         "pred_id", "pred_name", F.col("n_ranks").cast("string"), F.col("n_ranks_total").cast("string")))
+
+
+def test_export_fields_by_position(spark):
+    path = fresh_dir(spark, "export")
+    values = ['"Gadus" m.', " a\\b ", "eats", "", "Calanus sp."]  # made up for the test
+    line = ["x"] * 18
+    for at, value in zip((2, 3, 13, 15, 16), values):
+        line[at - 1] = value
+    spark.createDataFrame([("\t".join(line),)], "value string").write.option("compression", "gzip").text(path)
+    (row,) = read_export(spark, path).collect()
+    assert tuple(row) == (values[0], values[1], "eats", None, values[4])
