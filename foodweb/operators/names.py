@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,10 @@ from foodweb import rules
 from foodweb.functions import columns as C
 from foodweb.operators import resolve as R
 
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = re.compile(f"[^{_SPACE}]+")
+_YEAR = re.compile(r"[0-9]{4}[)\]]?")
+
 
 def correct_names(terms: DataFrame, corrections: DataFrame) -> DataFrame:
     """Terms whose name equals a correction-table name exactly, with the corrected name."""
@@ -63,3 +71,38 @@ def name_cleanup_gain(unmatched_terms: DataFrame, links: DataFrame, cache: DataF
     return terms.join(cleaned, "prey_name").join(counts, "clean_name").select(
         "prey_id", "prey_name", "clean_name", "n_entries"
     )
+
+
+def without_authorship(name: str) -> str:
+    """Drop the author and year that end a name: `Aus bus (Lee, 1900)` becomes `Aus bus`.
+
+    Only a name whose last word is a year has authorship. It reaches back to the last word that starts with a
+    lower-case letter, and never includes the first word.
+    """
+    words = list(_WORD.finditer(name))
+    if not words or not _YEAR.fullmatch(words[-1][0]):
+        return name
+    kept = len(words)
+    while kept > 1 and unicodedata.category(words[kept - 1][0][0]) != "Ll":
+        kept -= 1
+    return name if kept == len(words) else name[:words[kept - 1].end()] + name[words[-1].end():]
+
+
+def plain_name(name: str) -> str:
+    """The name without authorship, capitals and accents."""
+    decomposed = unicodedata.normalize("NFD", without_authorship(name).lower())
+    return "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+
+
+def name_clusters(rows: DataFrame, column: str = "prey_name") -> DataFrame:
+    """Names that differ only by case, accents or authorship from another one: cluster (its smallest name), n_names, n_rows.
+
+    Rows are counted per name first, so that each distinct name is worked on once.
+    """
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_name)
+
+    names = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_plain", plain(column))
+    clusters = names.groupBy("_plain").agg(F.min(column).alias("cluster"), F.count(F.lit(1)).alias("n_names")).where("n_names > 1")
+    return names.join(clusters, "_plain").select(column, "cluster", "n_names", "n_rows")

@@ -60,6 +60,11 @@ def unmatched_prey(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan_for(spark, base_dir).unmatched_prey
 
 
+def unmatched_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unmatched prey names that differ only by case, accents or authorship: candidates for name corrections."""
+    return N.name_clusters(plan_for(spark, base_dir).unmatched_prey)
+
+
 def match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched and unmatched prey among namespace edges, as rows and as distinct terms."""
     return plan_for(spark, base_dir).match_summary
