@@ -1,7 +1,7 @@
 """Finds credentials in text: by their shape, and by the names that their literals are assigned to.
 
 The second part reads assignments as source code and configuration files write them (`name = "literal"`,
-`name: literal`, `"name": "literal"`, `NAME=literal`). Names that are given another name take over its literal, so
+`name: literal`, `"name": "literal"`, `NAME=literal`, `name: type = "literal"`). Names that are given another name take over its literal, so
 a literal counts as a secret too if it reaches a sensitive name by way of a harmless one.
 """
 
@@ -26,6 +26,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _OPERATOR = re.compile(r"""["'\]]*[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*""")
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
 _VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;#(){}\[\]<>]+)""")
+#: What stands between the colon after a declared name and its value: a type such as `str | None`, `&'static str` or `Map<String, Key>`, and `=`.
+_TYPE_PART = r"""["']?[&*\[]*(?:'\w+[ \t]+)?(?:(?:mut|dyn|const)[ \t]+)?[A-Za-z_]\w*(?:(?:\.|::)\w+)*+(?:[\[<](?:[^=:;{}\n]|::){0,200}[\]>])?[\[\]?!]*["']?"""
+_TYPE = re.compile(rf"{_TYPE_PART}(?:[ \t]*[|&][ \t]*{_TYPE_PART})*+(?:[ \t]+=(?![=>~])[ \t]*|=[ \t]*(?=[\"']))", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -52,20 +55,28 @@ def literal_score(literal: str) -> float:
 
 def assigned_literals(text: str) -> list[tuple[str, int, int]]:
     """(name, start, end) for each literal that is assigned to a name, directly or by way of other names."""
-    found, constants = [], {}
+    found, constants, type_end = [], {}, 0
     for operator in _OPERATOR.finditer(text) if "=" in text or ":" in text else ():
         at = operator.start()
         while at and (text[at - 1].isalnum() or text[at - 1] in "_$.-"):
             at -= 1
         name = _NAME.search(text, at, operator.start())
-        value = _VALUE.match(text, operator.end())
+        in_type = operator.start() < type_end
+        colon = operator[0].strip() == ":"
+        declared = _TYPE.match(text, operator.end()) if colon and not in_type else None
+        value = declared and _VALUE.match(text, declared.end()) or _VALUE.match(text, operator.end())
         if not name or not value:
             continue
+        type_end = declared.end() if declared else type_end
         kind = value.lastindex
         span = value.span(kind)
         if kind == 3 and value[3] in constants:
             span = constants[value[3]]
-        constants[name[0]] = span
+        # A type isn't a name that others take over from, nor does one without a value (`base: str`) replace the literal of its
+        # name. The literal is still listed under the type as well, which in `run: API_KEY="literal"` is the real name.
+        only_type = colon and not declared and kind == 3 and value[3].isalpha()
+        if not in_type and not (only_type and name[0] in constants):
+            constants[name[0]] = span
         found.append((name[0], *span))
     return found
 
