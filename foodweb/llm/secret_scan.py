@@ -30,6 +30,11 @@ _VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;#(
 _TYPE_PART = r"""["']?[&*\[]*(?:'\w+[ \t]+)?(?:(?:mut|dyn|const)[ \t]+)?[A-Za-z_]\w*(?:(?:\.|::)\w+)*+(?:[\[<](?:[^=:;{}\n]|::){0,200}[\]>])?[\[\]?!]*["']?"""
 _TYPE = re.compile(rf"{_TYPE_PART}(?:[ \t]*[|&][ \t]*{_TYPE_PART})*+(?:[ \t]+=(?![=>~])[ \t]*|=[ \t]*(?=[\"']))", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: Words with at most one number in each, as names of variables and files have them, unlike random characters.
+_WORDS = r"(?>[-_.:]*(?:(?:[A-Za-z]+(?:\d{1,4}[a-z]*)?|\d+)(?:[-_.:]+|(?![A-Za-z\d])))+)"
+_PLACEHOLDER = rf"(?>[$#]?\{{+(?:{_WORDS})?\}}+|<{_WORDS}>|\$\(?{_WORDS}\)?|%\({_WORDS}\)[a-z]|%[A-Za-z_]\w*%(?!\w)|%[-\d.]*[A-Za-z])"
+#: Literals that are placeholders or a path from end to end.
+_NO_SECRET = re.compile(rf"(?:{_PLACEHOLDER}[-_.:/@|,+]*+)++|(?:~|\.{{1,2}})?(?:/+(?:{_PLACEHOLDER}|{_WORDS})++)++/*+", re.ASCII)
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
                    "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "private": 0.6, "auth": 0.6, "key": 0.6, "pass": 0.6}
@@ -47,7 +52,7 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """Near 1 for a long literal of varied characters, 0 for a word, a phrase, a path or a placeholder."""
-    if len(literal) < 8 or re.search(r"[\s$%<>{}]|://", literal) or literal.isalpha() or literal.startswith(("/", "./")):
+    if len(literal) < 8 or re.search(r"\s|://", literal) or literal.isalpha() or _NO_SECRET.fullmatch(literal):
         return 0.0
     bits = -sum(n / len(literal) * log2(n / len(literal)) for n in map(literal.count, set(literal)))
     return min(1.0, bits / 3.0)
@@ -108,11 +113,16 @@ def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
 
 
 def masked(text: str | None, mark: str = "[secret]") -> str | None:
-    """The text with `mark` in place of each secret; names that secrets are assigned to stay."""
+    """The text with `mark` in place of each secret; names that secrets are assigned to stay.
+
+    A secret that begins a quoted literal is masked up to the closing quote.
+    """
     if text is None:
         return None
-    out, done = [], 0
-    for _, _, end, start in sorted(find_secrets(text), key=lambda span: (span[3], span[2])):
+    out, done, spans = [], 0, find_secrets(text)
+    quoted = {start: end for _, start, end in assigned_literals(text) if text[start - 1] in "\"'"} if spans else {}
+    for _, _, end, start in sorted(spans, key=lambda span: (span[3], span[2])):
+        end = max(end, quoted.get(start, 0))
         if start >= done:
             out += [text[done:start], mark]
         done = max(done, end)
