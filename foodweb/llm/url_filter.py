@@ -16,7 +16,7 @@ from foodweb.llm.staging import staged
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?url\s*=\s*([^"'>\s]+)"""
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?url\s*=\s*["']?([^"'>\s]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -42,20 +42,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return found
 
 
-def declared_address(url: Column, html: Column) -> Column:
-    """The address that a page names as its own, made absolute; null if it names none."""
+def followed_address(url: Column, target: Column) -> Column:
+    """Where `target` leads from the page at `url`: itself if absolute, else completed from the page's address."""
+    scheme, site = F.regexp_extract(url, "^([^:/?#]*:)//", 1), F.regexp_extract(url, "^([^:/?#]*://[^/?#]*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(url_path(url), "^(.*/)", 1), F.lit("")), F.lit("/"))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, target)).when(target.startswith("#"), url)
+            .when(target.startswith("?"), F.concat(F.regexp_extract(url, "^([^?#]*)", 1), target)).otherwise(F.concat(site, folder, target)))
+
+
+def declared_addresses(url: Column, html: Column) -> Column:
+    """The addresses that a page names as its own, made absolute: of its canonical link and of its refresh redirect."""
     link = F.when(F.contains(F.lower(html), F.lit("canonical")), F.nullif(F.regexp_extract(html, _CANONICAL, 1), F.lit("")))
     refresh = F.when(F.contains(F.lower(html), F.lit("http-equiv")), F.nullif(F.regexp_extract(html, _REFRESH, 1), F.lit("")))
-    named = F.coalesce(link, refresh)
-    scheme, site = F.regexp_extract(url, "^([^:/?#]*:)//", 1), F.regexp_extract(url, "^([^:/?#]*://[^/?#]*)", 1)
-    return (F.when(named.contains("://"), named).when(named.startswith("//"), F.concat(scheme, named))
-            .when(named.startswith("/"), F.concat(site, named)))
+    return F.transform(F.array_compact(F.array(link, refresh)), lambda target: followed_address(url, target))
+
+
+def plain_path(url: Column) -> Column:
+    """The path without the steps `.` and `..`."""
+    path = url_path(url)
+    step = lambda done, part: (F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.lit(1), F.size(done) - 1)))
+                               .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    kept = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(kept, F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))).otherwise(path)
 
 
 def address_key(url: Column) -> Column:
-    """One key for spellings of an address that always lead to the same page: scheme, fragment and a final slash."""
+    """One key for spellings of an address that always lead to the same page: scheme, fragment, dots and a final slash."""
     query = F.coalesce(F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
-    return F.when(url.contains("://"), F.concat(url_host(url), F.regexp_replace(url_path(url), "/$", ""), query))
+    return F.when(url.contains("://"), F.concat(url_host(url), F.regexp_replace(plain_path(url), "/$", ""), query))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -66,15 +81,16 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     A null url, or one without `://`, has an empty host and path, is in no group and so is allowed.
     """
     url, target = F.col("url"), F.col("target")
-    action = lambda address: matching_rule(url_host(address), url_path(address), rules, 0)
-    judged = staged(pages.select("page_id", "url", declared_address(url, F.col("html")).alias("target"))
+    named = lambda address: F.struct(address_key(address).alias("target"), matching_rule(url_host(address), plain_path(address), rules, 0).alias("target_action"))
+    judged = staged(pages.select("page_id", "url", declared_addresses(url, F.col("html")).alias("targets"))
                     .select("page_id", url_host(url).alias("host"), url_path(url).alias("path"),
-                            matching_rule(url_host(url), url_path(url), rules, 1).alias("rule"), action(url).alias("action"),
-                            address_key(url).alias("node"), address_key(target).alias("target"), action(target).alias("target_action")), "urls")
-    links = judged.where("target is not null and node is not null")
-    groups = connected_components(links.select(F.col("node").alias("a"), F.col("target").alias("b")))
+                            matching_rule(url_host(url), url_path(url), rules, 1).alias("rule"),
+                            matching_rule(url_host(url), url_path(url), rules, 0).alias("action"),
+                            address_key(url).alias("node"), F.transform("targets", named).alias("targets")), "urls")
+    links = judged.select("node", F.inline("targets")).where("target is not null and node is not null")
+    groups = connected_components(links.select(F.col("node").alias("a"), target.alias("b")))
     # What the rules say about any address of a group, whether it is a page here or only named by one.
-    said = judged.select("node", "action").unionByName(links.select(F.col("target").alias("node"), F.col("target_action").alias("action")))
+    said = judged.select("node", "action").unionByName(links.select(target.alias("node"), F.col("target_action").alias("action")))
     said = said.where("node is not null and action is not null").distinct()
     by_group = (said.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("group"))
                 .agg(F.min("action").alias("group_action")))  # "allow" comes before "block"
