@@ -4,13 +4,13 @@ The terms whose document frequency lies within a band make up a lexicon. Random
 hash: that of a document's sorted distinct terms in the subset. Equal texts have equal hashes throughout, and an edit
 changes only the hashes of subsets that hold an edited term. Subsets of several sizes serve short and long documents.
 
-Terms are kept as slots of a hash table of fixed size, so the lexicon doesn't grow with the corpus. All of it runs as
-DataFrame expressions.
+Terms are kept as 64-bit hashes. Since each occurs in a least share of the documents, the lexicon doesn't grow with the
+corpus. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from foodweb.llm.staging import staged
 
-SLOTS = 1 << 18
 #: Each subset takes one in `rate` terms; so many subsets of each rate.
 SUBSETS = ((4, 4), (32, 16), (256, 32))
 _NOTHING = "-"
@@ -32,20 +31,45 @@ class Band:
     high: float = 0.2
 
 
-def text_slots(text: Column) -> Column:
-    """The distinct terms of a text as slots. Terms are lower-case runs of letters and digits."""
+def text_terms(text: Column) -> Column:
+    """Hashes of the distinct terms of a text. Terms are lower-case runs of letters and digits."""
     terms = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda term: term != "")
-    return F.array_distinct(F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(SLOTS)).cast("int")))
+    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+
+
+def _places(term: int | Column, size: int) -> tuple:
+    """The two places that a term can have in a table of `size` terms, a power of two."""
+    if isinstance(term, Column):
+        return term.bitwiseAND(F.lit(size - 1)), F.shiftright(term, 32).bitwiseAND(F.lit(size - 1))
+    return term & size - 1, term >> 32 & size - 1
+
+
+def term_table(terms: Sequence[int]) -> list[int]:
+    """A table where each of the distinct terms stands in one of its two places."""
+    size = 2 << len(terms).bit_length()
+    while terms:
+        table: list[int | None] = [None] * size
+        for term in terms:
+            moved, at = term, _places(term, size)[0]
+            for _ in range(500):
+                moved, table[at] = table[at], moved
+                if moved is None:
+                    break
+                at = sum(_places(moved, size)) - at
+            else:  # too full: try a larger one
+                break
+        else:
+            return [terms[0] if term is None else term for term in table]
+        size *= 2
+    return []
 
 
 def build_lexicon(docs: DataFrame, band: Band = Band()) -> list[int]:
-    """The slots whose terms occur in enough documents, but not in too many: as the bits of SLOTS / 64 whole numbers."""
+    """The terms that occur in enough documents, but not in too many, as a `term_table`."""
     total = docs.count()
-    counts = docs.select(F.explode(text_slots(F.col("text"))).alias("slot")).groupBy("slot").count()
+    counts = docs.select(F.explode(text_terms(F.col("text"))).alias("term")).groupBy("term").count()
     within = counts.where(F.col("count").between(max(2, band.low * total), max(2, band.high * total)))
-    bit = F.expr("shiftleft(1L, slot % 64)")
-    words = dict(within.groupBy(F.floor(F.col("slot") / 64).cast("int")).agg(F.bit_or(bit)).collect())
-    return [words.get(i, 0) for i in range(SLOTS // 64)]
+    return term_table(sorted(row["term"] for row in within.select("term").collect()))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,19 +80,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _hashes(terms: Column, rate: int, count: int) -> Column:
     """A short hash for each of `count` subsets that take one in `rate` terms."""
     def hashed(placed: Column) -> Column:
-        own = lambda i: F.transform(F.filter(placed, lambda term: term["at"] == i), lambda term: term["slot"])
-        short = lambda slots: F.when(F.size(slots) == 0, _NOTHING).otherwise(F.substring(F.hex(F.xxhash64(slots)), 1, 8))
+        own = lambda i: F.transform(F.filter(placed, lambda term: term["at"] == i), lambda term: term["term"])
+        short = lambda terms: F.when(F.size(terms) == 0, _NOTHING).otherwise(F.substring(F.hex(F.xxhash64(terms)), 1, 8))
         return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: _once(own(i), short))
 
-    placed = F.transform(terms, lambda slot: F.struct(F.pmod(F.xxhash64(slot, F.lit(rate)), F.lit(rate)).alias("at"), slot.alias("slot")))
+    placed = F.transform(terms, lambda term: F.struct(F.pmod(F.xxhash64(term, F.lit(rate)), F.lit(rate)).alias("at"), term.alias("term")))
     return _once(F.filter(placed, lambda term: term["at"] < count), hashed)
 
 
 def fingerprint(text: Column, lexicon: list[int]) -> Column:
     """One hash for each subset of the lexicon, or "-" where the text has no term of it, separated by spaces."""
-    words = F.expr(f"array({','.join(f'{word}L' if word > -2**63 else 'shiftleft(1L, 63)' for word in lexicon)})")
-    known = lambda slot: F.getbit(F.get(words, F.shiftright(slot, 6)), slot.bitwiseAND(F.lit(63))) == 1
-    terms = F.sort_array(F.filter(text_slots(text), known))
+    table = F.split(F.lit(" ".join(map(str, lexicon))), " ").cast("array<bigint>")  # Spark works this out once, when it plans
+    known = lambda term: F.exists(F.array(*_places(term, len(lexicon))), lambda at: F.get(table, at.cast("int")) == term)
+    terms = F.sort_array(F.filter(text_terms(text), known if lexicon else lambda term: F.lit(False)))
     return _once(terms, lambda own: F.array_join(F.concat(*(_hashes(own, rate, count) for rate, count in SUBSETS)), " "))
 
 
