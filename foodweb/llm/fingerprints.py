@@ -89,22 +89,28 @@ def _hashes(terms: Column, rate: int, count: int) -> Column:
 
 
 def fingerprint(text: Column, lexicon: list[int]) -> Column:
-    """One hash for each subset of the lexicon, or "-" where the text has no term of it, separated by spaces."""
+    """One hash for each subset of the lexicon, or "-" where the text has no term of it, separated by spaces.
+
+    A text without any term of the lexicon has as many hashes of the whole text instead, so that only equal ones are alike.
+    """
     table = F.split(F.lit(" ".join(map(str, lexicon))), " ").cast("array<bigint>")  # Spark works this out once, when it plans
     known = lambda term: F.exists(F.array(*_places(term, len(lexicon))), lambda at: F.get(table, at.cast("int")) == term)
     terms = F.sort_array(F.filter(text_terms(text), known if lexicon else lambda term: F.lit(False)))
-    return _once(terms, lambda own: F.array_join(F.concat(*(_hashes(own, rate, count) for rate, count in SUBSETS)), " "))
+    places = F.sequence(F.lit(0), F.lit(sum(count for _, count in SUBSETS) - 1))
+    whole = _once(F.xxhash64(F.coalesce(text, F.lit(""))), lambda own: F.transform(places, lambda i: F.substring(F.hex(F.xxhash64(own, i)), 1, 8)))
+    by_subset = lambda own: F.concat(*(_hashes(own, rate, count) for rate, count in SUBSETS))
+    return _once(terms, lambda own: F.array_join(F.when(F.size(own) == 0, whole).otherwise(by_subset(own)), " "))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets that either text has a term of; for two texts without any, 1."""
+    """Share of equal hashes among the subsets that either text has a term of; 1 if all are "-"."""
     both = F.zip_with(F.split(a, " "), F.split(b, " "), lambda x, y: F.when((x != _NOTHING) | (y != _NOTHING), F.when(x == y, 1.0).otherwise(0.0)))
     share = lambda used: F.when(F.size(used) == 0, 1.0).otherwise(F.aggregate(used, F.lit(0.0), lambda total, x: total + x) / F.size(used))
     return _once(F.array_compact(both), share)
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: list[int] | None = None) -> DataFrame:
-    """doc_id and fingerprint of each row's whole text; a null text counts as empty and has only "-"."""
+    """doc_id and fingerprint of each row's whole text; a null text counts as empty."""
     lexicon = build_lexicon(docs) if lexicon is None else lexicon
     return docs.select("doc_id", fingerprint(F.col("text"), lexicon).alias("fingerprint"))
 
