@@ -19,9 +19,15 @@ def _short_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters, and those that fit two languages alike."""
+    """Drop documents whose language can't be told: those without letters, and those that fit two languages alike.
+
+    If no document has both a text and a `lang`, there is no language to learn, and all documents with letters stay.
+    """
     _short_batches(spark)
-    found = identify_languages(docs, learn_languages(docs), keep=tuple(docs.columns))
+    samples = learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, samples, keep=tuple(docs.columns))
     return found.where(~F.col("rejected")).select(docs.columns)
 
 

@@ -23,3 +23,8 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
     assert "x7y8z9w0q1" not in found[5].text and found[5].n_chars == len(found[5].text)
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == {0, 5} and len({r.sequence_id for r in packed}) == 1
+
+
+def test_without_labels_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !!", None), (3, None, "en"), (4, "漢字", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
