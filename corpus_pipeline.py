@@ -32,11 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are nearly the same (five-word shingles, similarity 0.8), keep the one with the smallest doc_id."""
+    """Of documents that are nearly the same (five-word shingles, similarity 0.8), keep the one with the smallest doc_id.
+
+    Each row counts as a document of its own: of repeated rows one stays, whichever it is, and other texts under the same
+    doc_id are judged by themselves. A null doc_id comes after all others. Rows without words are in no group, and stay.
+    """
     _short_batches(spark)
-    groups = similar_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").select(docs.columns)
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,11 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark):
 def test_without_labels_documents_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !!", None), (3, None, "en"), (4, "漢字", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other, third = (" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "other", "third"))
+    rows = [(5, one), (5, one), (3, one), (3, other), (None, other), (None, third), (None, third), (None, "alone"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (3, other), (None, third), (None, "alone"), (7, None)], key=str)
