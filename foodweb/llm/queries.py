@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodweb.llm import byte_bpe, fingerprints, language, packing, secret_scan, similar_documents, token_counts, token_store, url_filter, vector_search
+from foodweb.llm import (byte_bpe, decontamination, fingerprints, language, manifest, packing, ranked_search, secret_scan, similar_documents,
+                         token_counts, token_store, url_filter, vector_search)
 from foodweb.llm.tokens import tokenizer_file
 from foodweb.session import fresh_dir
 
 PAGE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
+#: Letters whose case a text may lose unnoticed by a reader, though not by its digest.
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -79,3 +84,30 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return vector_search.search(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten or more words of a benchmark item, and which items those are."""
+    found = decontamination.find_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    names = F.array_join(F.array_sort(F.transform("item_ids", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document that it belongs to the dataset, tried on a third of them with a text whose case has changed."""
+    fields = ("doc_id", "source", "lang", "n_chars")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    changed = F.when(tampered, manifest.row_digest(*fields, F.translate("text", UPPER, LOWER)))
+    proven = manifest.prove_rows(documents(spark, folder), manifest.row_digest(*fields, "text"), tree="lang", key="doc_id",
+                                 keep={"doc_id": F.col("doc_id"), "changed": changed})
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    root = manifest.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    return (proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), root.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
