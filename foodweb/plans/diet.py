@@ -107,7 +107,8 @@ class DietPlan:
             return R.lookup(terms, *self.link_maps)
         named = terms.where(F.col("term_name").isNotNull())
         cleaned = N.clean_names(named, self.tables.name_stopwords, self.tables.name_corrections, column="term_name")
-        terms = terms.join(cleaned, "term_name", "left")
+        # A name of which nothing is left matches no name of the dictionary.
+        terms = terms.join(cleaned.withColumn("clean_name", F.nullif("clean_name", F.lit(""))), "term_name", "left")
         found = R.lookup(terms.select("term_id", F.col("clean_name").alias("term_name")).distinct(), *self.link_maps)
         return R.join_on_terms(terms, found, ("term_id", "clean_name"), TERM).select(*TERM, "resolved_id")
 
@@ -144,11 +145,15 @@ class DietPlan:
         """Each edge once per entry of its predator; edges of unresolved predators are dropped."""
         return self._edges_with_predators(self.predator_links)
 
+    @cached_property
+    def fish_links(self) -> DataFrame:
+        """Links of predator terms to entries of the fish namespace."""
+        return self.predator_links.where(F.col("resolved_id").startswith(self.namespace))
+
     @cached_property
     def namespace_edges(self) -> DataFrame:
         """Resolved edges whose predator entry lies in the fish namespace (filtered on the small side)."""
-        fish = self.predator_links.where(F.col("resolved_id").startswith(self.namespace))
-        return self._edges_with_predators(fish)
+        return self._edges_with_predators(self.fish_links)
 
     @cached_property
     def namespace_pairs(self) -> DataFrame:
@@ -219,14 +224,21 @@ class DietPlan:
         return self.entries.select("resolved_id", *C.category_flags("name_parts", self.categories))
 
     @cached_property
-    def category_matrix(self) -> DataFrame:
-        names = [name for name, _, _ in self.categories]
-        preds = self.namespace_pairs.select(
+    def _matrix_pairs(self) -> DataFrame:
+        """Prey terms of the predators with an integer species code."""
+        return self.namespace_pairs.select(
             C.strip_code_prefix("pred_id", self.code_prefix).alias("id"), F.col("pred_name").alias("name"), *PREY
         ).where(F.col("id").isNotNull()).distinct()
+
+    @cached_property
+    def category_matrix(self) -> DataFrame:
         kept = self.prey_links.join(self.ambiguous_ids.select("resolved_id"), "resolved_id", "left_anti")
-        links = R.join_on_terms(preds, kept, PREY, TERM).select("id", "name", "resolved_id").distinct()
-        flagged = links.join(self.entry_flags, "resolved_id")
+        links = R.join_on_terms(self._matrix_pairs, kept, PREY, TERM).select("id", "name", "resolved_id").distinct()
+        return self._matrix_of(links.join(self.entry_flags, "resolved_id"))
+
+    def _matrix_of(self, flagged: DataFrame) -> DataFrame:
+        """One row per predator with a flag for each category that any of its rows has."""
+        names = [name for name, _, _ in self.categories]
         matrix = flagged.groupBy("id", "name").agg(*[F.max(n).alias(n) for n in names])
         return matrix.select(
             "id", "name", *names,
@@ -234,6 +246,23 @@ class DietPlan:
             sum((F.col(n) for n in names), F.lit(0)).cast("int").alias("Categories_matched"),
         )
 
+    @cached_property
+    def category_matrix_after_vote(self) -> DataFrame:
+        """The matrix without the flags of entries whose class lost the vote on their prey term, and with present class names.
+
+        A prey term may stand for entries of several naming schemes that disagree on its class, or use an old name for it.
+        """
+        renamed = lambda name: C.rename_exact(name, rules.SYNONYMS["class"])
+        entries = self.entries.select("resolved_id", renamed(C.part_at_rank("name_parts", "rank_parts", "class")).alias("class_name"),
+                                      F.transform("name_parts", renamed).alias("parts"))
+        entries = entries.select("resolved_id", "class_name", *C.category_flags("parts", self.categories))
+        votes = self.rank_pass("class").winners.select(*PREY, F.col("rank_name").alias("winner"))
+        kept = self.prey_links.join(self.ambiguous_ids.select("resolved_id"), "resolved_id", "left_anti")
+        kept = R.join_on_terms(kept, votes, TERM, PREY, how="left").select(*TERM, "resolved_id", "winner")
+        rows = R.join_on_terms(self._matrix_pairs, kept, PREY, TERM).select("id", "name", "resolved_id", "winner").distinct().join(entries, "resolved_id")
+        outvoted = F.coalesce(F.col("class_name") != F.col("winner"), F.lit(False))
+        return self._matrix_of(rows.select("id", "name", *(F.when(outvoted, 0).otherwise(F.col(name)).alias(name) for name, _, _ in self.categories)))
+
     def rank_pass(self, rank: str, synonyms=None) -> "RankPass":
         key = (rank, tuple(synonyms) if synonyms is not None else None)
         if key not in self._passes:

@@ -519,3 +519,85 @@ rk AS (SELECT term_id, term_name,
          nullif({_split("path_names")}[list_position({_split("path_ranks")}, 'class')], '') AS c
        FROM term_entries)
 """)
+
+# Records that support a predator's majority order, and what is counted over them.
+_SUPPORT = f"""
+{_rank_ctes("order")},
+given AS (
+  SELECT *, CASE WHEN interaction_type IN ('eats', 'preysOn') THEN source_id ELSE target_id END AS given_id,
+         CASE WHEN interaction_type IN ('eats', 'preysOn') THEN source_name ELSE target_name END AS given_name,
+         CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_id ELSE source_id END AS prey_id,
+         CASE WHEN interaction_type IN ('eats', 'preysOn') THEN target_name ELSE source_name END AS prey_name
+  FROM recs WHERE interaction_type IN {FEEDING}),
+support AS (
+  SELECT g.*, p.pred_id, p.pred_name, p.rank_name FROM given g
+  JOIN term_entries e ON g.given_id IS NOT DISTINCT FROM e.term_id AND g.given_name IS NOT DISTINCT FROM e.term_name
+  JOIN pp p ON p.pred_id = e.resolved_id AND p.pred_name = e.resolved_name AND {_ns("p", "g", ["prey_id", "prey_name"])}
+  WHERE p.rank_id IS NOT NULL AND p.rank_name IN (SELECT rank_name FROM majority))"""
+DIET_EVIDENCE_BY_ORDER = _with("""
+SELECT pred_id, pred_name, rank_name, count(DISTINCT record_id) AS n_records, count(DISTINCT dataset_id) AS n_datasets,
+       count(DISTINCT (prey_id, prey_name)) AS n_prey_terms, count(DISTINCT reference_citation) AS n_references
+FROM support GROUP BY pred_id, pred_name, rank_name
+""", _SUPPORT)
+BREADTH_BY_LATITUDE_BAND = _with("""
+SELECT band_south, count(*) AS n_predators, any_value(n_orders) AS n_orders, avg(breadth) AS mean_breadth
+FROM (SELECT band_south, pred_id, pred_name, count(DISTINCT rank_name) AS breadth FROM banded GROUP BY ALL)
+JOIN (SELECT band_south, count(DISTINCT rank_name) AS n_orders FROM banded GROUP BY ALL) USING (band_south)
+GROUP BY band_south
+""", _SUPPORT + """,
+banded AS (SELECT *, CASE WHEN latitude = 90 THEN 80 ELSE CAST(floor(latitude / 10) AS INTEGER) * 10 END AS band_south
+           FROM support WHERE latitude >= -90 AND latitude <= 90)""")
+PREDATOR_ENVIRONMENT = _with("""
+SELECT b.pred_id, b.pred_name, b.n_ranks,
+       (SELECT count(DISTINCT record_id) FROM support s WHERE s.pred_id = b.pred_id AND s.pred_name = b.pred_name) AS n_records,
+       (SELECT avg(abs(latitude)) FROM (SELECT DISTINCT pred_id, pred_name, record_id, latitude FROM support
+        WHERE latitude >= -90 AND latitude <= 90) s WHERE s.pred_id = b.pred_id AND s.pred_name = b.pred_name) AS mean_abs_latitude,
+       (SELECT avg(depth_m) FROM (SELECT DISTINCT pred_id, pred_name, record_id, depth_m FROM support
+        WHERE depth_m >= 0 AND depth_m <= 11000) s WHERE s.pred_id = b.pred_id AND s.pred_name = b.pred_name) AS mean_depth_m
+FROM breadth b
+""", _SUPPORT)
+STUDY_SOURCES = _with("""
+SELECT s.dataset_id, s.reference_citation, s.reference_doi, any_value(d.citation) AS dataset_citation, any_value(d.doi) AS dataset_doi,
+       count(DISTINCT s.record_id) AS n_records, count(DISTINCT (s.pred_id, s.pred_name)) AS n_predators
+FROM support s LEFT JOIN datasets d ON s.dataset_id = d.dataset_id GROUP BY ALL
+""", _SUPPORT)
+
+
+def breadth_without(dataset_id: str) -> str:
+    """The order breadth of all records but those of one dataset."""
+    others = "(SELECT * FROM interaction_records WHERE dataset_id <> '" + dataset_id.replace("'", "''") + "')"
+    return _with("SELECT * FROM breadth", _rank_ctes("order"), records=others)
+
+
+OBSERVED_ORDERS = _with("""
+SELECT n.pred_id, n.pred_name, w.rank_name, count(*) AS n FROM ns n JOIN winners w
+ON n.prey_id IS NOT DISTINCT FROM w.prey_id AND n.prey_name IS NOT DISTINCT FROM w.prey_name GROUP BY ALL
+""", _rank_ctes("order"))
+
+CATEGORY_MATRIX_AFTER_CLASS_VOTE = _with(f"""
+SELECT id, name, {', '.join(rules.CATEGORY_NAMES)}, 29 AS Categories_total, CAST({' + '.join(rules.CATEGORY_NAMES)} AS INTEGER) AS Categories_matched
+FROM (SELECT id, name, {', '.join(f"max(CASE WHEN outvoted THEN 0 ELSE {n} END) AS {n}" for n in rules.CATEGORY_NAMES)} FROM judged GROUP BY id, name)
+""", f"""{_matrix_ctes()}, {_rank_ctes("class")},
+renamed AS (
+  SELECT n.pred_id, n.pred_name, w.rank_name AS winner, {_case_rename("r.rank_name", rules.SYNONYMS["class"])} AS class_name,
+         list_transform(r.nms, lambda part: {_case_rename("part", rules.SYNONYMS["class"])}) AS parts
+  FROM ns n JOIN ranked_entries r ON n.prey_id IS NOT DISTINCT FROM r.term_id AND n.prey_name IS NOT DISTINCT FROM r.term_name
+  LEFT JOIN winners w ON {_ns("w", "n", ["prey_id", "prey_name"])}
+  WHERE r.resolved_id NOT IN (SELECT resolved_id FROM amb)),
+judged AS (
+  SELECT m.id, m.name, coalesce(r.class_name <> r.winner, false) AS outvoted, {_category_sql("r.parts")}
+  FROM renamed r JOIN matrix m ON r.pred_name = m.name
+   AND m.id = TRY_CAST(CASE WHEN r.pred_id LIKE '{rules.SPECIES_CODE_PREFIX}%' THEN substr(r.pred_id, {_CODE_AT}) ELSE r.pred_id END AS INTEGER))
+""")
+
+# The same job with each name cleaned before it is looked up: only the terms' links differ.
+_CLEANED = f"""
+sw AS (SELECT list(word) AS words FROM name_stopwords),
+fixes AS (SELECT DISTINCT name, corrected_name FROM name_corrections),
+stripped AS (SELECT term_name, array_to_string(list_filter(string_split(trim(regexp_replace(term_name, '{_WHITE}', ' ', 'g'), ' '), ' '),
+                                                           lambda w: NOT list_contains(words, w)), ' ') AS st
+             FROM (SELECT DISTINCT term_name FROM terms WHERE term_name IS NOT NULL) CROSS JOIN sw),
+cleaned AS (SELECT s.term_name, nullif(coalesce(c.corrected_name, s.st), '') AS clean_name FROM stripped s LEFT JOIN fixes c ON c.name = s.st),
+cand AS ("""
+BREADTH_BY_ORDER_CLEANED_NAMES = _with("SELECT * FROM breadth", _rank_ctes("order")).replace("cand AS (", _CLEANED.lstrip()).replace(
+    "JOIN valid_links l ON l.provided_name = t.term_name", "JOIN cleaned c ON c.term_name = t.term_name JOIN valid_links l ON l.provided_name = c.clean_name")

@@ -99,6 +99,11 @@ def category_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan_for(spark, base_dir).category_matrix.orderBy("id", "name")
 
 
+def category_matrix_after_class_vote(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The diet matrix with the class of each prey settled by the class vote."""
+    return plan_for(spark, base_dir).category_matrix_after_vote.orderBy("id", "name")
+
+
 def category_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many matrix predators eat each category, and their share of all matrix rows."""
     matrix = plan_for(spark, base_dir).category_matrix
@@ -261,6 +266,11 @@ def breadth_by_order(spark, base_dir):
     return breadth(spark, base_dir, "order")
 
 
+def breadth_by_order_cleaned_names(spark, base_dir):
+    """Order breadth if stop words and known misspellings are removed from provided names before every lookup."""
+    return plan_for(spark, base_dir, clean_names=True).rank_pass("order").breadth
+
+
 def breadth_by_class(spark, base_dir):
     """Distinct majority prey classes per fish predator, out of all majority classes."""
     return breadth(spark, base_dir, "class")

@@ -71,6 +71,9 @@ CHECKED = [
     "top_prey_names",
     "breadth_as_of",
     "breadth_delta",
+    "prey_rank_coverage",
+    "category_matrix_after_class_vote",
+    "breadth_by_order_cleaned_names",
 ]
 
 
