@@ -1,9 +1,12 @@
 """Finds all groups of documents whose sets of word shingles have a high Jaccard similarity, without missing a link.
 
 Two sets can only be that similar if they share one of the first shingles of each, in any order that all sets follow.
-Here rare shingles come first, so that few sets meet. For small sets, pairs of first shingles are the keys under
-which sets meet; for large sets that would be too many keys, so single shingles are. The boundary is where the
-larger number of keys costs more than the comparisons that it saves.
+Here rare shingles come first, so that few sets meet, and those of a single set needn't be looked at again. Counting all
+shingles would move more data than the texts have. So sets of many shingles only count those with low hashes, which come
+before the others. Those are enough for nearly every set; where they aren't, the next hashes follow.
+
+For small sets, pairs of first shingles are the keys under which sets meet; for large sets that would be too many keys, so
+single shingles are. The boundary is where the larger number of keys costs more than the comparisons that it saves.
 
 Identical sets are one node of the graph. Within the sets that meet under a key, each is first compared with a few
 of them. What is joined by then needs no further comparison, so that a group of thousands of near copies takes a
@@ -26,9 +29,8 @@ from foodweb.llm.columns import with_worked_columns
 from foodweb.llm.components import connected_components
 from foodweb.llm.staging import staged
 
-#: Counters for how often shingles occur; a shingle shares its counter with others, which only affects speed.
-COUNTERS = 1 << 20
-_COUNTER_PARTS = 64
+#: Sets of up to so many shingles count all of them.
+COUNTED_WHOLE = 100
 #: What comparing two sets costs, in keys written.
 COMPARISON_COST = 20
 
@@ -45,7 +47,7 @@ _word_hashes = _WordHashes()
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of `width` words; a shorter text is one run.
+    """Sorted 63-bit hashes of the distinct runs of `width` words; a shorter text is one run.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text without words has an empty set.
     """
@@ -58,37 +60,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     for i in range(width):
         runs = (runs ^ hashes[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(32)
-    return np.unique(runs.view(np.int64))
-
-
-def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """How often the shingles of each counter occur in all documents, on a scale of 256 steps."""
-    size = COUNTERS // _COUNTER_PARTS
-    added = StructType([StructField("part", IntegerType()), StructField("counts", BinaryType())])
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, shingle_set(text.as_py(), width) & (COUNTERS - 1), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_COUNTER_PARTS), pa.int32()),
-                                          pa.array([part.astype("<u4").tobytes() for part in counts.reshape(-1, size)], pa.binary())], names=added.names)
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        steps = [np.minimum(255, 12 * np.log2(1 + own)).astype(np.uint8).tobytes() for own in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(steps, pa.binary())], names=added.names)
-
-    rows = docs.select("text").mapInArrow(count, added).repartition(_COUNTER_PARTS, "part").mapInArrow(add, added).collect()
-    return np.frombuffer(b"".join(bytes(row["counts"]) for row in sorted(rows)), np.uint8)
-
-
-def _first_shingles(own: np.ndarray, steps: np.ndarray, length: int) -> np.ndarray:
-    """The `length` rarest shingles, in the order that all sets follow."""
-    return own[np.lexsort((own, steps[own & (COUNTERS - 1)]))[:length]]
+    return np.unique((runs >> np.uint64(1)).view(np.int64))
 
 
 def similar(size_a: Column, size_b: Column, shared: Column, least: Fraction) -> Column:
@@ -152,6 +124,33 @@ def _join_all(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least: Fr
     return groups
 
 
+def _first_length(least: Fraction) -> Column:
+    """How many first shingles two similar sets must share two of: one more than for a single one."""
+    size = F.col("size")
+    return F.least(size, size - F.ceil(size * least.numerator / least.denominator) + 2)
+
+
+def _first_shingles(sets: DataFrame, least: Fraction) -> DataFrame:
+    """node, size, length, whole, at and key: the first shingles of each set that are in other sets too, and their places.
+
+    The order is that of the number of sets which count a shingle, then of its hash. A shingle that only one set has takes a
+    place but gets no row. Where a set counts all shingles (`whole`), keys are negative and thus another order.
+    """
+    rows = sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large"), F.inline(F.concat(
+        F.transform("small", lambda key: F.struct((-1 - key).alias("key"), F.lit(False).alias("last"))),
+        F.transform("large", lambda key: F.struct(key.alias("key"), F.lit(False).alias("last"))),
+        F.transform("further", lambda key: F.struct(key.alias("key"), F.lit(True).alias("last"))))))
+    common = rows.groupBy("key").count().where("count > 1")
+    # A set's own shingles are few enough for one list.
+    own = (rows.join(common, "key").groupBy("node", "size", "n_small", "n_large", (F.col("key") < 0).alias("whole"))
+           .agg(F.array_sort(F.collect_list(F.struct("last", "count", "key"))).alias("found")))
+    counted = F.when(F.col("whole"), F.col("n_small")).otherwise(F.col("n_large"))
+    alone = counted - F.size(F.filter("found", lambda one: ~one["last"]))
+    placed = F.transform("found", lambda one, i: F.struct(F.when(one["last"], counted).otherwise(alone + i).alias("at"), one["key"].alias("key")))
+    found = own.select("node", "size", _first_length(least).alias("length"), "whole", F.inline(placed)).where("at < length")
+    return staged(found, "first-shingles")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str = "0.8") -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that a document reaches by links.
 
@@ -162,37 +161,40 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     least = Fraction(similarity)
     if not Fraction(1, 2) < least <= 1:
         raise ValueError("similarity must be over 0.5 and at most 1")
-    spark = docs.sparkSession
-    steps = spark.sparkContext.broadcast(_count_shingles(docs, width))
-    added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("first", ArrayType(LongType()))])
+    lists = ArrayType(LongType())
+    added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("small", lists), StructField("large", lists), StructField("further", lists)])
+    low = int((1 << 63) * min(1.0, 1.5 * (1 - least)))
 
     def sign(texts: pa.Array) -> list[pa.Array]:
-        """Two shingles more than must differ: enough for pairs of shingles as keys."""
-        sets = [shingle_set(text.as_py(), width) for text in texts]
-        return [pa.array([len(own) for own in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),
-                pa.array([_first_shingles(own, steps.value, len(own) - needed(len(own)) + 2) for own in sets], pa.list_(pa.int64()))]
-
-    def needed(size: int) -> int:
-        return -(-least.numerator * size // least.denominator)
+        sizes, digests, small, large, further = [], [], [], [], []
+        for text in texts:
+            own = shingle_set(text.as_py(), width)
+            n = len(own)
+            sizes.append(n)
+            digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+            small.append(own if n <= COUNTED_WHOLE else own[:0])
+            # Sets just below the boundary can be similar to larger ones, so they are in both orders.
+            counted = int(np.searchsorted(own, low)) if n >= least * COUNTED_WHOLE else 0
+            large.append(own[:counted])
+            further.append(own[counted:n - -(-least.numerator * n // least.denominator) + 2] if n >= least * COUNTED_WHOLE else own[:0])
+        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *(pa.array(values, pa.list_(pa.int64())) for values in (small, large, further))]
 
     signed = staged(with_worked_columns(docs, ["doc_id"], [F.col("text")], sign, added).withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Documents with identical sets are one node, named after one of their rows.
     nodes = staged(signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "nodes")
-    heads = signed.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+    heads = _first_shingles(signed.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node"), least)
 
-    single = heads.select("node", "size", F.posexplode(F.slice("first", F.lit(1), F.greatest(F.lit(1), F.size("first") - 1))).alias("at", "key"))
-    single = staged(single, "single-keys")
-    shared = single.groupBy("key").count().agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)), F.sum("count")).first()
-    met = (shared[0] or 0) / (shared[1] or 1)
+    single = heads.where("at < greatest(1, length - 1)")
+    shared, total = single.count(), signed.agg(F.sum(_first_length(least) - 1)).first()[0] or 1
     # A set with n first shingles has n (n - 1) / 2 pairs of them, or n - 1 single ones that each may ask for a comparison.
-    boundary = 1 + int(2 * (1 + met * COMPARISON_COST))
-    later = lambda i: F.slice("first", i + 2, F.size("first"))
-    pairs = F.flatten(F.transform("first", lambda a, i: F.transform(later(i), lambda b: F.struct(i.alias("at"), F.xxhash64(a, b).alias("key")))))
-    double = heads.where(F.size("first") <= boundary).select("node", "size", F.inline(pairs))
+    boundary = 1 + int(2 * (1 + shared / total * COMPARISON_COST))
+    later = heads.select("node", "whole", F.col("at").alias("later_at"), F.col("key").alias("later"))
+    short = heads.where(F.col("length") <= boundary)
+    double = short.join(later, ["node", "whole"]).where("at < later_at or at = later_at and key < later").select("node", "size", "at", F.xxhash64("key", "later").alias("key"))
     # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
-    lowest = heads.where(F.size("first") > boundary).agg(F.min("size")).first()[0]
+    lowest = signed.where(_first_length(least) > boundary).agg(F.min("size")).first()[0]
     single = single.where(F.lit(False) if lowest is None else F.col("size") * least.denominator >= lowest * least.numerator)
-    keys = single.unionByName(double).distinct()
+    keys = single.select("node", "size", "at", "key").unionByName(double).distinct()
     keys = staged(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"), "keys")
 
     def sets(wanted: DataFrame) -> DataFrame:

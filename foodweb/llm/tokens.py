@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -17,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-#: Pieces that a cache holds before it starts anew.
-CACHE_PIECES = 150_000
+#: About what a cache may take, and what a piece takes there beside its characters and ids.
+CACHE_BYTES = 200_000_000
+PIECE_BYTES = 200
 #: Characters of text that are encoded together, unless one text alone is longer.
 GROUP_CHARS = 500_000
 
@@ -55,22 +57,31 @@ def piece_text(key: str) -> str:
 
 
 class PieceCache:
-    """Values of pieces, worked out together for those that are new."""
+    """Values of pieces, worked out together for those that are new.
+
+    Pieces are kept in two halves. When the newer one is full, the older one is dropped, but for pieces that were used since.
+    """
 
     def __init__(self, work_out: Callable[[list[str]], Iterable]):
         self.work_out = work_out
-        self.known: dict[str, object] = {}
+        self.newer: dict[str, object] = {}
+        self.older: dict[str, object] = {}
+        self.size = 0
 
     def values(self, keyed: list[list[str]]) -> Callable[[str], object]:
         """A lookup that holds a value for every key of `keyed`."""
         wanted = set().union(*keyed)
-        new = wanted.difference(self.known)
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known, new = {}, wanted
+        new = wanted.difference(self.newer)
+        if self.size > CACHE_BYTES / 2:
+            self.newer, self.older, self.size, new = {}, self.newer, 0, wanted
+        self.size += PIECE_BYTES * len(new) + 5 * sum(map(len, new))
+        if used := [key for key in new if key in self.older]:
+            self.newer.update(zip(used, map(self.older.__getitem__, used), strict=True))
+            new = new.difference(used)
         if new:
             new = list(new)
-            self.known.update(zip(new, self.work_out([piece_text(key) for key in new]), strict=True))
-        return self.known.__getitem__
+            self.newer.update(zip(new, self.work_out([piece_text(key) for key in new]), strict=True))
+        return self.newer.__getitem__
 
 
 @lru_cache(maxsize=4)
@@ -86,16 +97,66 @@ def load_tokenizer(model: bytes):
     return tokenizer
 
 
+class PlainWords:
+    """Words of Latin letters after a space, for which only the merges of the tokenizer's model are needed.
+
+    All other steps turn such a word into one string, letter by letter. That is read off the tokenizer once. Where it
+    doesn't hold, no word counts as plain. A mark such as a comma may follow the word; its ids don't depend on the word.
+    """
+
+    _MARKS = ".,;:!?)"
+
+    _LETTERS = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x130), *range(0x131, 0x180)]))
+
+    def __init__(self, tokenizer):
+        def one_string(text: str) -> str | None:
+            found = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)
+            return found[0][0] if len(found) == 1 else None
+
+        self.model = tokenizer.model
+        after_a, alone = one_string(" aa"), one_string(" a")
+        self.lead = alone[:-1] if alone and after_a == alone + alone[-1] else None
+        letters = {letter: one_string(" a" + letter) for letter in self._LETTERS} if self.lead is not None else {}
+        self.letters = {ord(letter): found[len(alone):] for letter, found in letters.items() if found and found.startswith(alone)}
+        usable = "".join(map(chr, self.letters))
+        if not usable or one_string(" " + usable) != self.lead + usable.translate(self.letters):
+            usable = ""
+        self.marks = {"": b""}
+        for mark in self._MARKS if usable else "":
+            ids = tokenizer.encode(" a" + mark, add_special_tokens=False).ids
+            if one_string(mark) and ids[:-1] == self._merged("a"):
+                self.marks[mark] = _packed(ids[-1:])
+        self.match = re.compile(f" ([{usable}]+)([{re.escape(''.join(self.marks))}]?)").fullmatch if usable else lambda piece: None
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(self.lead + word.translate(self.letters))]
+
+    def ids(self, piece: str, known: Callable[[str], bytes | None]) -> bytes | None:
+        """The ids of a plain piece; None for any other. `known` may have those of the word alone."""
+        if not (found := self.match(piece)):
+            return None
+        word, mark = found.groups()
+        return (mark and known(word) or _packed(self._merged(word))) + self.marks[mark]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @lru_cache(maxsize=4)
 def _id_cache(model: bytes) -> PieceCache:
     tokenizer = load_tokenizer(model)
+    plain = PlainWords(tokenizer)
 
     def work_out(pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), 20_000):
-            for encoding in tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype="<u4").tobytes()
+            found = [plain.ids(piece, cache.newer.get) for piece in pieces[at:at + 20_000]]
+            others = tokenizer.encode_batch_fast([piece for piece, ids in zip(pieces[at:], found) if ids is None], add_special_tokens=False)
+            rest = iter(others)
+            yield from (_packed(next(rest).ids) if ids is None else ids for ids in found)
 
-    return PieceCache(work_out)
+    cache = PieceCache(work_out)
+    return cache
 
 
 def grouped_by_size(texts: Iterable[str | None]) -> Iterator[list[str]]:
