@@ -141,25 +141,21 @@ def compare_with_edits(docs: DataFrame, band: Band = Band()) -> DataFrame:
     as one row, and each gets its result.
     """
     text = F.coalesce("text", F.lit(""))
-    own = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie"))
-    links = staged(next_documents(own.select("doc_id", "tie", F.length("text").cast("long").alias("n_chars"))), "next")
+    # One pair of keys that are never null serves all joins, so that Spark deals the texts out by it once.
+    key = (F.xxhash64("doc_id").alias("id"), F.xxhash64(text).alias("tie"))
+    own = docs.select(*key, text.alias("text"))
+    links = staged(next_documents(docs.select("doc_id", *key, F.length(text).cast("long").alias("n_chars"))), "next")
     lexicon = build_lexicon(docs, band)
 
-    def same(a: str, b: str) -> Column:
-        return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}doc_id")) & (F.col(f"{a}.tie") == F.col(f"{b}tie"))
-
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    heads = (own.alias("own").join(links, same("own", "next_"))
-             .select(links["doc_id"].alias("to_doc_id"), links["tie"].alias("to_tie"), half.alias("half"), F.left("text", half).alias("head"))
-             .dropDuplicates(["to_doc_id", "to_tie"]))
-    edited = F.concat(F.left("text", F.length("text") - F.col("half")), F.col("head"))
-    texts = own.alias("own").join(heads, same("own", "to_")).select("doc_id", "tie", "text", edited.alias("edited"))
-    marked = staged(texts.select("doc_id", "tie", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                                 fingerprint(F.col("text"), lexicon).alias("fingerprint"),
-                                 fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint")), "fingerprints")
-    following = (links.select("doc_id", "tie", F.col("next_doc_id").alias("to_doc_id"), F.col("next_tie").alias("to_tie")).alias("link")
-                 .join(marked.select("doc_id", "tie", "fingerprint").distinct().alias("own"), same("own", "to_"))
-                 .select(F.col("link.doc_id").alias("to_doc_id"), F.col("link.tie").alias("to_tie"), F.col("fingerprint").alias("next_fingerprint")))
-    return (marked.alias("own").join(following, same("own", "to_"))
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
+    asked = links.select(F.col("next_id").alias("id"), F.col("next_tie").alias("tie"), F.col("id").alias("to_id"), F.col("tie").alias("to_tie"), "doc_id", "n_chars")
+    heads = (own.join(asked, ["id", "tie"])
+             .select(F.col("to_id").alias("id"), F.col("to_tie").alias("tie"), "doc_id", "n_chars", F.left("text", half).alias("head"),
+                     fingerprint(F.col("text"), lexicon).alias("next_fingerprint"))
+             .dropDuplicates(["id", "tie"]))
+    edited = F.concat(F.left("text", F.length("text") - half), F.col("head"))
+    texts = own.join(heads, ["id", "tie"]).select("doc_id", "n_chars", "text", edited.alias("edited"), "next_fingerprint")
+    marked = texts.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), fingerprint(F.col("text"), lexicon).alias("fingerprint"),
+                          fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint"), "next_fingerprint")
+    return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -6,10 +6,10 @@ its words in it, and comes out smaller, than with any other dictionary.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from foodweb.llm.columns import with_worked_columns
 from foodweb.llm.sampling import share_by_hash
 
 UNDETERMINED = "und"
-_WORDS = re.compile(r"[^\W\d_]+")
+_WORDS = regex.compile(r"\p{L}+")
 #: Words are compressed in parts of so many bytes, so that the dictionary counts in long texts as well.
 PART_BYTES = 2_000
 
@@ -29,13 +29,11 @@ def words_only(text: str) -> str:
     return " ".join(_WORDS.findall(text.lower()))
 
 
-def learn_languages(labelled: DataFrame, rows_per_language: int = 400, characters_per_row: int = 500,
-                    dictionary_bytes: int = 130_000) -> dict[str, bytes]:
+def learn_languages(labelled: DataFrame, rows_per_language: int = 100) -> dict[str, bytes]:
     """Sample text for each value of `lang`, the language with the most rows first.
 
-    `labelled` has doc_id, text and lang. At most `rows_per_language` rows of each language are used, and
-    `characters_per_row` of each, so the sample doesn't grow with the corpus. Rows without a text or a language
-    are left out; repeated texts count once.
+    `labelled` has doc_id, text and lang. The whole texts of at most `rows_per_language` rows of each language are
+    used, so the sample doesn't grow with the corpus. Rows without a text or a language are left out; repeated texts count once.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -45,12 +43,12 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 400, character
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, 1.5 * rows_per_language / count))).otherwise(share)
     sample = (usable.where(share_by_hash("doc_id", share))
-              .select("lang", F.xxhash64("doc_id").alias("at"), F.substring("text", 1, characters_per_row).alias("text")))
+              .select("lang", F.xxhash64("doc_id").alias("at"), "text"))
     texts: dict[str, dict[str, None]] = {lang: {} for lang in sorted(counts, key=lambda x: (-counts[x], x))}
     for row in sorted(sample.collect()):
         if len(texts[row["lang"]]) < rows_per_language:
             texts[row["lang"]][words_only(row["text"])] = None
-    return {lang: "\n".join(own).encode("utf-8")[:dictionary_bytes] for lang, own in texts.items()}
+    return {lang: "\n".join(own).encode("utf-8") for lang, own in texts.items()}
 
 
 @lru_cache(maxsize=4)
@@ -81,7 +79,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], narrow_margin
     """The columns `keep`, then lang_pred, score (the margin, 0 to 1) and rejected.
 
     A null text or one without letters gets "und" and a score of 0. A language whose margin is below
-    `narrow_margin` is still named, but the row counts as rejected, as does an undetermined one.
+    `narrow_margin` is still named, but the row counts as rejected, as does an undetermined one. Repeated rows are judged alike.
     """
     model = tuple(samples.items())
     added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())])

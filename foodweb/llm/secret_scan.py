@@ -8,6 +8,8 @@ a literal counts as a secret too if it reaches a sensitive name by way of a harm
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ _OPERATOR = re.compile(r"""["'\]]*[ \t]*(?::=|=>|[:=](?![:=]))[ \t]*""")
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
 _VALUE = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;#(){}\[\]<>]+)""")
 #: What stands between the colon after a declared name and its value: a type such as `str | None`, `&'static str` or `Map<String, Key>`, and `=`.
-_TYPE_PART = r"""["']?[&*\[]*(?:'\w+[ \t]+)?(?:(?:mut|dyn|const)[ \t]+)?[A-Za-z_]\w*(?:(?:\.|::)\w+)*+(?:[\[<](?:[^=:;{}\n]|::){0,200}[\]>])?[\[\]?!]*["']?"""
+_TYPE_PART = r"""["']?[&*\[]*(?:'\w+[ \t]+)?(?:(?:mut|dyn|const)[ \t]+)?[A-Za-z_]\w*(?:(?:\.|::)\w+)*+(?:[\[<](?:[^=:;{}\n]|::)*[\]>])?[\[\]?!]*["']?"""
 _TYPE = re.compile(rf"{_TYPE_PART}(?:[ \t]*[|&][ \t]*{_TYPE_PART})*+(?:[ \t]+=(?![=>~])[ \t]*|=[ \t]*(?=[\"']))", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: Words with at most one number in each, as names of variables and files have them, unlike random characters.
@@ -90,15 +92,18 @@ def find_secrets(text: str, least_score: float = 0.5) -> list[tuple[str, int, in
     """(kind, start, end, start of the secret itself) in code points, by start and then by kind.
 
     Shapes are matched from the left without overlap within a kind. An assigned literal is added unless a span
-    of another kind covers it already.
+    of another kind covers it already. Equal texts have equal spans, so repeated rows do too.
     """
     spans = [("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span(), m.start()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
-    shapes, literals = list(spans), set()
+    starts = sorted(span[1] for span in spans)
+    furthest = list(accumulate((end for _, end in sorted(span[1:3] for span in spans)), max))
+    covered = lambda start, end: (before := bisect_right(starts, start)) and furthest[before - 1] >= end
+    literals = set()
     for name, start, end in assigned_literals(text):
         score = name_score(name)
-        if score and score * literal_score(text[start:end]) >= least_score and not any(a <= start and end <= b for _, a, b, _ in shapes):
+        if score and score * literal_score(text[start:end]) >= least_score and not covered(start, end):
             literals.add(("literal", start, end, start))
     return sorted([*spans, *literals], key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foodweb.session import fresh_dir
 
@@ -16,3 +18,18 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Add a key that is each row's own and stays the same however often the rows are read: its file and its place there.
+
+    A table that isn't read from files is written first.
+    """
+    def keyed(table: DataFrame) -> DataFrame:
+        place = table.metadataColumn("_metadata")
+        return table.withColumn(name, F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")))
+
+    try:
+        return keyed(df)
+    except AnalysisException:
+        return keyed(staged(df, "rows"))

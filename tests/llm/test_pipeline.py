@@ -36,3 +36,15 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(3, one), (3, other), (None, third), (None, "alone"), (7, None)], key=str)
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ("score", "rejected", "lang_pred", "_row", "key", "document", "size", "node")
+    folder = fresh_dir(spark, "test-columns")
+    docs = spark.createDataFrame([(i, f"the quick brown fox number {i} jumps over {i} dogs and {i} cats", "en", *(name + str(i) for name in names)) for i in range(3)],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"`{name}` string" for name in names))
+    docs.write.parquet(folder)
+    kept = docs = spark.read.parquet(folder)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, "")
+    assert sorted(kept.collect()) == sorted(docs.collect())
