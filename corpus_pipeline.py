@@ -9,13 +9,19 @@ from foodweb.llm.language import identify_languages, learn_languages
 from foodweb.llm.packing import pack_documents
 from foodweb.llm.secret_scan import mask_secrets
 from foodweb.llm.similar_documents import similar_groups
-from foodweb.llm.staging import staged
+from foodweb.llm.staging import staged, with_row_keys
 from foodweb.llm.tokens import tokenizer_file
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _short_batches(spark: SparkSession) -> None:
-    """Texts reach Python a thousand at a time: long ones would fill a worker's memory at Spark's default of ten thousand."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Texts reach Python a thousand at a time: long ones would fill a worker's memory at Spark's default of ten thousand.
+
+    The setting must still hold when a stage's result is written. `run` restores the caller's.
+    """
+    spark.conf.set(_BATCH_ROWS, "1000")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     samples = learn_languages(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, samples, keep=tuple(docs.columns))
-    return found.where(~F.col("rejected")).select(docs.columns)
+    found = identify_languages(docs.select("text", F.struct("*").alias("document")), samples, keep=("document",))
+    return found.where(~F.col("rejected")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +44,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     doc_id are judged by themselves. A null doc_id comes after all others. Rows without words are in no group, and stay.
     """
     _short_batches(spark)
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
-    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = with_row_keys(docs.select("text", "doc_id", F.struct("*").alias("document")), "key")
+    groups = similar_groups(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = staged(rows.select("key", "doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("key")), "kept-rows")
+    return rows.join(kept, "key", "left_semi").select("document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +73,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`; each result is written as Parquet before the next stage reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"corpus-{name}")
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.conf.get(_BATCH_ROWS, None)
+    try:
+        for name, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir), f"corpus-{name}")
+    finally:
+        spark.conf.unset(_BATCH_ROWS) if before is None else spark.conf.set(_BATCH_ROWS, before)
     return docs
