@@ -1,9 +1,10 @@
 """Finds all groups of documents whose sets of word shingles have a high Jaccard similarity, without missing a link.
 
 Two sets can only be that similar if they share one of the first shingles of each, in any order that all sets follow.
-Here rare shingles come first, so that few sets meet, and those of a single set needn't be looked at again. Counting all
-shingles would move more data than the texts have. So sets of many shingles only count those with low hashes, which come
-before the others. Those are enough for nearly every set; where they aren't, the next hashes follow.
+Here rare shingles come first, so that few sets meet. Counting all shingles of a corpus would move more data than its texts
+have, so there are two rounds. In the first, sets of many shingles count only those with low hashes, which come before the
+others. A set without a first shingle in common with any other has no similar one, and that is true of most. Only the sets
+that are left count all of their shingles in the second round.
 
 For small sets, pairs of first shingles are the keys under which sets meet; for large sets that would be too many keys, so
 single shingles are. The boundary is where the larger number of keys costs more than the comparisons that it saves.
@@ -31,6 +32,8 @@ from foodweb.llm.staging import staged
 
 #: Sets of up to so many shingles count all of them.
 COUNTED_WHOLE = 100
+#: Larger sets count so many times the shingles that can differ between two similar ones.
+COUNTED_TIMES = 2.0
 #: What comparing two sets costs, in keys written.
 COMPARISON_COST = 20
 
@@ -116,7 +119,7 @@ def _join_all(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least: Fr
             met = own.join(other, "key").where("component != other_component")
         pairs = staged(met.where(_may_link(least)).select(*_pairs(F.col("node"), F.col("other"))).distinct(), "pairs")
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = _links(pairs, staged(sets(compared), "shingle-sets"), least)
+        found = _links(pairs, sets(compared), least)
         links = staged(found if links is None else links.unionByName(found), "similar")
         groups = staged(connected_components(links), "groups")
         if last:
@@ -130,25 +133,25 @@ def _first_length(least: Fraction) -> Column:
     return F.least(size, size - F.ceil(size * least.numerator / least.denominator) + 2)
 
 
-def _first_shingles(sets: DataFrame, least: Fraction) -> DataFrame:
-    """node, size, length, whole, at and key: the first shingles of each set that are in other sets too, and their places.
+def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> DataFrame:
+    """node, size, length and first: those of a set's first shingles that are in other sets too, as structs of at and key.
 
     The order is that of the number of sets which count a shingle, then of its hash. A shingle that only one set has takes a
-    place but gets no row. Where a set counts all shingles (`whole`), keys are negative and thus another order.
+    place (`at`) but isn't listed. Sets have the lists `small` and `large` of what they count in either of two orders, in
+    which keys of `small` are negative. `further` has what they need of the hashes from `low` on, which come last uncounted.
     """
-    rows = sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large"), F.inline(F.concat(
-        F.transform("small", lambda key: F.struct((-1 - key).alias("key"), F.lit(False).alias("last"))),
-        F.transform("large", lambda key: F.struct(key.alias("key"), F.lit(False).alias("last"))),
-        F.transform("further", lambda key: F.struct(key.alias("key"), F.lit(True).alias("last"))))))
-    common = rows.groupBy("key").count().where("count > 1")
+    # There are more of these rows than of any others, so they hold no more than the two keys.
+    rows = sets.select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key"))
+    common = rows.groupBy("key").agg(F.count("*").cast("int").alias("count")).where("count > 1")
+    last = F.lit(False) if low == 1 << 63 else F.col("key") >= low
+    one = F.struct(last.alias("last"), F.when(last, 0).otherwise(F.col("count")).alias("count"), "key")
     # A set's own shingles are few enough for one list.
-    own = (rows.join(common, "key").groupBy("node", "size", "n_small", "n_large", (F.col("key") < 0).alias("whole"))
-           .agg(F.array_sort(F.collect_list(F.struct("last", "count", "key"))).alias("found")))
+    own = rows.join(common, "key").groupBy("node", (F.col("key") < 0).alias("whole")).agg(F.collect_list(one).alias("found"), F.count_if(~last).alias("shared"))
+    own = own.join(sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large")), "node")
     counted = F.when(F.col("whole"), F.col("n_small")).otherwise(F.col("n_large"))
-    alone = counted - F.size(F.filter("found", lambda one: ~one["last"]))
-    placed = F.transform("found", lambda one, i: F.struct(F.when(one["last"], counted).otherwise(alone + i).alias("at"), one["key"].alias("key")))
-    found = own.select("node", "size", _first_length(least).alias("length"), "whole", F.inline(placed)).where("at < length")
-    return staged(found, "first-shingles")
+    placed = F.transform(F.array_sort("found"), lambda one, i: F.struct(F.when(one["last"], counted).otherwise(counted - F.col("shared") + i).alias("at"), one["key"].alias("key")))
+    length = _first_length(least)
+    return own.select("node", "size", length.alias("length"), F.filter(placed, lambda one: one["at"] < length).alias("first"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str = "0.8") -> DataFrame:
@@ -163,7 +166,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
         raise ValueError("similarity must be over 0.5 and at most 1")
     lists = ArrayType(LongType())
     added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("small", lists), StructField("large", lists), StructField("further", lists)])
-    low = int((1 << 63) * min(1.0, 1.5 * (1 - least)))
+    low = min((1 << 63) - 1, int((1 << 63) * COUNTED_TIMES * (1 - least)))  # a share of all hashes
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         sizes, digests, small, large, further = [], [], [], [], []
@@ -182,22 +185,9 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     signed = staged(with_worked_columns(docs, ["doc_id"], [F.col("text")], sign, added).withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Documents with identical sets are one node, named after one of their rows.
     nodes = staged(signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "nodes")
-    heads = _first_shingles(signed.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node"), least)
+    heads = signed.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
 
-    single = heads.where("at < greatest(1, length - 1)")
-    shared, total = single.count(), signed.agg(F.sum(_first_length(least) - 1)).first()[0] or 1
-    # A set with n first shingles has n (n - 1) / 2 pairs of them, or n - 1 single ones that each may ask for a comparison.
-    boundary = 1 + int(2 * (1 + shared / total * COMPARISON_COST))
-    later = heads.select("node", "whole", F.col("at").alias("later_at"), F.col("key").alias("later"))
-    short = heads.where(F.col("length") <= boundary)
-    double = short.join(later, ["node", "whole"]).where("at < later_at or at = later_at and key < later").select("node", "size", "at", F.xxhash64("key", "later").alias("key"))
-    # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
-    lowest = signed.where(_first_length(least) > boundary).agg(F.min("size")).first()[0]
-    single = single.where(F.lit(False) if lowest is None else F.col("size") * least.denominator >= lowest * least.numerator)
-    keys = single.select("node", "size", "at", "key").unionByName(double).distinct()
-    keys = staged(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"), "keys")
-
-    def sets(wanted: DataFrame) -> DataFrame:
+    def whole_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of the wanted nodes, from the texts of the documents that they are named after."""
         named = staged(signed.join(wanted.withColumnRenamed("node", "row"), "row", "left_semi").select("doc_id", "digest", F.col("row").alias("node")), "wanted")
         # The ids are in a stored table, so Spark knows their size and moves the texts only if there are too many to broadcast.
@@ -211,7 +201,24 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
         return (with_worked_columns(texts, [], [F.col("text")], work, made).join(named.select("digest", "node"), "digest")
                 .select("node", "shingles").dropDuplicates(["node"]))
 
-    groups = _join_all(keys, sets, least)
+    met = staged(_first_shingles(heads, least, low).where(F.size("first") > 0).select("node").distinct(), "candidates")
+    whole = staged(whole_sets(met), "shingle-sets")
+    none = F.array().cast(lists)
+    firsts = staged(_first_shingles(whole.select("node", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("small"), none.alias("large"), none.alias("further")), least), "first-shingles")
+
+    single = firsts.select("node", "size", F.inline(F.filter("first", lambda one: one["at"] < F.greatest(F.lit(1), F.col("length") - 1))))
+    shared, total = single.count(), heads.agg(F.sum(_first_length(least) - 1)).first()[0] or 1
+    # A set with n first shingles has n (n - 1) / 2 pairs of them, or n - 1 single ones that each may ask for a comparison.
+    boundary = 1 + int(2 * (1 + shared / total * COMPARISON_COST))
+    pairs = F.flatten(F.transform("first", lambda a, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda b: F.struct(a["at"].alias("at"), F.xxhash64(a["key"], b["key"]).alias("key")))))
+    double = firsts.where(F.col("length") <= boundary).select("node", "size", F.inline(pairs))
+    # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
+    lowest = firsts.where(F.col("length") > boundary).agg(F.min("size")).first()[0]
+    single = single.where(F.lit(False) if lowest is None else F.col("size") * least.denominator >= lowest * least.numerator)
+    keys = single.unionByName(double).distinct()
+    keys = staged(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"), "keys")
+
+    groups = _join_all(keys, lambda wanted: whole.join(wanted, "node", "left_semi"), least)
     classes = nodes.withColumn("component", F.col("node"))
     if groups is not None:
         classes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
