@@ -155,7 +155,9 @@ def compare_with_edits(docs: DataFrame, band: Band = Band()) -> DataFrame:
              .dropDuplicates(["id", "tie"]))
     edited = F.concat(F.left("text", F.length("text") - half), F.col("head"))
     texts = own.join(heads, ["id", "tie"]).select("doc_id", "n_chars", "text", edited.alias("edited"), "next_fingerprint")
-    marked = texts.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), fingerprint(F.col("text"), lexicon).alias("fingerprint"),
-                          fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint"), "next_fingerprint")
+    # The lexicon is part of each expression that uses it, so one works on both texts.
+    both = F.transform(F.array("text", "edited"), lambda own: fingerprint(own, lexicon))
+    marked = texts.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), both.alias("both"), "next_fingerprint")
+    marked = marked.select("doc_id", "n_chars", "edited_sha256", F.get("both", F.lit(0)).alias("fingerprint"), F.get("both", F.lit(1)).alias("edited_fingerprint"), "next_fingerprint")
     return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                          likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
