@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: About what a cache may take, and what a piece takes there beside its characters and ids.
-CACHE_BYTES = 200_000_000
+CACHE_BYTES = 320_000_000
 PIECE_BYTES = 200
 #: Characters of text that are encoded together, unless one text alone is longer.
 GROUP_CHARS = 500_000
