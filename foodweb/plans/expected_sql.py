@@ -601,3 +601,42 @@ cleaned AS (SELECT s.term_name, nullif(coalesce(c.corrected_name, s.st), '') AS
 cand AS ("""
 BREADTH_BY_ORDER_CLEANED_NAMES = _with("SELECT * FROM breadth", _rank_ctes("order")).replace("cand AS (", _CLEANED.lstrip()).replace(
     "JOIN valid_links l ON l.provided_name = t.term_name", "JOIN cleaned c ON c.term_name = t.term_name JOIN valid_links l ON l.provided_name = c.clean_name")
+
+ORDER_NAME_CROSSWALK = _with("""
+SELECT c.*, n_terms / (SELECT count(DISTINCT (t.prey_id, t.prey_name)) FROM named t JOIN named o ON PREY_EQUAL
+                       WHERE t.scheme = scheme_a AND t.rank_name = order_a AND o.scheme = scheme_b) AS share
+FROM (SELECT t.scheme AS scheme_a, t.rank_name AS order_a, o.scheme AS scheme_b, o.rank_name AS order_b, count(*) AS n_terms
+      FROM named t JOIN named o ON t.scheme <> o.scheme AND PREY_EQUAL GROUP BY ALL) c
+""".replace("PREY_EQUAL", _ns("o", "t", ["prey_id", "prey_name"])), _rank_ctes("order") + """,
+named AS (SELECT DISTINCT prey_id, prey_name, split_part(rank_id, ':', 1) AS scheme, rank_name FROM unrenamed WHERE rank_id IS NOT NULL)""")
+
+BREADTH_BY_PREDATOR_LINEAGE = _with("""
+SELECT a.*, (SELECT count(DISTINCT rank_name) FROM pred_major m JOIN taxa t USING (pred_id, pred_name)
+             WHERE (t.ancestor_id, t.ancestor_name, t.ancestor_rank) = (a.ancestor_id, a.ancestor_name, a.ancestor_rank)) AS n_orders, mean_breadth
+FROM (SELECT ancestor_id, ancestor_name, ancestor_rank, count(*) AS n_predators FROM taxa GROUP BY ALL) a
+JOIN (SELECT ancestor_id, ancestor_name, ancestor_rank, avg(n_ranks) AS mean_breadth FROM taxa GROUP BY ALL)
+  USING (ancestor_id, ancestor_name, ancestor_rank)
+""", _rank_ctes("order") + f""",
+parts AS (SELECT id, {_split("path_ids")} AS ids, {_split("path_names")} AS nms, {_split("path_ranks")} AS rks FROM cache1),
+taxa AS (SELECT DISTINCT b.pred_id, b.pred_name, b.n_ranks, ids[i] AS ancestor_id, coalesce(nms[i], '') AS ancestor_name, coalesce(rks[i], '') AS ancestor_rank
+         FROM breadth b JOIN (SELECT *, unnest(range(1, len(ids) + 1)) AS i FROM parts) p ON p.id = b.pred_id WHERE ids[i] NOT IN ('', b.pred_id))""")
+
+DIET_TAXONOMIC_SPREAD = _with("""
+SELECT a.pred_id, a.pred_name, a.scheme, any_value(a.n) AS n_entries,
+       avg(len(a.ids) + len(b.ids) - 2 * len(list_filter(range(1, least(len(a.ids), len(b.ids)) + 1),
+           lambda i: a.ids[1:i] = b.ids[1:i] AND NOT list_contains(a.ids[1:i], '')))) AS mean_distance
+FROM prey a JOIN prey b ON a.pred_id = b.pred_id AND a.pred_name = b.pred_name AND a.scheme = b.scheme AND a.resolved_id < b.resolved_id
+GROUP BY a.pred_id, a.pred_name, a.scheme
+""", f"""
+prey AS (SELECT *, count(*) OVER (PARTITION BY pred_id, pred_name, scheme) AS n FROM (
+  SELECT DISTINCT pred_id, pred_name, resolved_id, split_part(resolved_id, ':', 1) AS scheme, {_split("path_ids")} AS ids FROM path_links))""")
+
+LOOKUP_DICTIONARY = f"""
+WITH valid AS (SELECT * FROM taxon_links WHERE resolved_id IN (SELECT id FROM taxon_cache)),
+pairs AS (SELECT DISTINCT 'id' AS lookup_by, provided_id AS term, resolved_id FROM valid WHERE provided_id IS NOT NULL
+          UNION ALL SELECT DISTINCT 'name', provided_name, resolved_id FROM valid WHERE provided_name IS NOT NULL)
+SELECT lookup_by, term, resolved_id, name, rank, path_ids, path_names, path_ranks
+FROM (SELECT *, row_number() OVER (PARTITION BY lookup_by, term ORDER BY resolved_id) AS place FROM pairs)
+JOIN (SELECT DISTINCT id, name, rank, path_ids, path_names, path_ranks FROM taxon_cache) ON id = resolved_id
+WHERE place <= {rules.MAX_LINKS_PER_TERM}
+"""
