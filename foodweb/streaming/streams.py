@@ -181,29 +181,36 @@ BREADTH_SCHEMA = "pred_id string, pred_name string, n_ranks long, n_ranks_total
 
 def run_breadth_by_order(spark: SparkSession, source: str, tables: Tables, work: str,
                          files_per_trigger: int | None = None) -> DataFrame:
-    """Keep order breadth current: store new namespace pairs per batch, then recompute the vote.
+    """Keep order breadth current from what each batch adds: rank names of predators, and winners of prey terms.
 
-    The stream deduplicates provided (predator, prey) terms of feeding interactions in its state; each
-    micro-batch resolves its new predators against the static dictionary, commits the new namespace pairs,
-    and writes a fresh breadth snapshot computed from all committed pairs (the vote is global, so it is
-    recomputed from the pairs, which are far fewer than the records).
+    The stream deduplicates provided (predator, prey) terms of feeding interactions in its state. All predators of a
+    prey term bring the same votes, so the dictionary alone decides which name wins: a batch settles the vote of the
+    terms in it, and no later batch can change that. Earlier pairs are never read again. The breadth table is
+    written anew from the distinct rank names of each predator, which stop growing with the records.
     """
     stream = record_stream(spark, source, files_per_trigger)
     feeding = stream.where(is_feeding()).select(*INTERACTION_FIELDS)
     pairs = E.orient(feeding).dropDuplicates(["pred_id", "pred_name", "prey_id", "prey_name"])
-    pair_table = BatchTable(spark, f"{work}/pairs", "pred_id string, pred_name string, prey_id string, prey_name string")
+    eaten = BatchTable(spark, f"{work}/eaten", "pred_id string, pred_name string, rank_name string")
+    winners = BatchTable(spark, f"{work}/winners", "rank_name string")
     breadth_table = BatchTable(spark, f"{work}/breadth", BREADTH_SCHEMA)
+    dictionary = DietPlan(tables, stage_dir=f"{work}/stages/dictionary-{uuid.uuid4().hex[:12]}")
+    maps = tuple(dictionary.staged(links, f"links_{at}") for at, links in enumerate(dictionary.link_maps))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not breadth_table.committed(batch_id):
-            attempt = f"{work}/stages/{batch_id}-{uuid.uuid4().hex[:12]}"  # a stopped attempt leaves its folder behind
-            plan = DietPlan(tables, stage_dir=f"{attempt}/batch")
-            plan.edges = batch
-            pair_table.write(plan.namespace_pairs, batch_id)
-            everything = pair_table.read().drop("batch_id").distinct()
-            full = DietPlan(tables, stage_dir=f"{attempt}/breadth")
-            full.namespace_pairs = everything
-            breadth_table.write(full.rank_pass("order").breadth, batch_id)
+        if breadth_table.committed(batch_id):
+            return
+        # A stopped attempt leaves its folder behind.
+        plan = DietPlan(tables, stage_dir=f"{work}/stages/{batch_id}-{uuid.uuid4().hex[:12]}", link_maps=maps)
+        plan.edges = batch
+        ranks = plan.rank_pass("order")
+        known = eaten.read().select("pred_id", "pred_name", "rank_name")
+        eaten.write(ranks.votable.select(*known.columns).distinct().join(known, known.columns, "left_anti"), batch_id)
+        known = winners.read().select("rank_name")
+        winners.write(ranks.majority.join(known, "rank_name", "left_anti"), batch_id)
+        names = winners.read().select("rank_name").distinct()
+        counts = eaten.read().join(names, "rank_name", "left_semi").groupBy("pred_id", "pred_name").agg(F.countDistinct("rank_name").alias("n_ranks"))
+        breadth_table.write(counts.withColumn("n_ranks_total", names.select(F.count(F.lit(1))).scalar()), batch_id)
 
     _run(pairs.writeStream.outputMode("append").foreachBatch(update), "breadth", work)
     return breadth_snapshot(spark, work)
