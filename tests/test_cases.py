@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from foodweb.functions import columns as C
 from foodweb.operators import edges as E
+from foodweb.operators.quality import late_record_report
 from foodweb.plans.diet import DietPlan
 from foodweb.schemas import INTERACTION_RECORDS, TAXON_CACHE, TAXON_LINKS
 
@@ -202,3 +205,19 @@ def test_long_chains_are_one_component(spark):
 
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "u long, v long")
     assert {r.component for r in connected_components(edges).collect()} == {0}
+
+
+def test_lag_behind_rows_that_arrive_within_one_hour(spark):
+    """Invented arrivals: some at the same moment, some within the same second, and one an hour earlier."""
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    arrived = [-3600.0, 0.0, 0.0, 0.25, 0.5, 0.5, 1.0, 59.0, 59.0, 3599.0]
+    seen = [0, 90, 10, 40, 200, 5, 150, 0, 300, 299]
+    rows = [("ab"[i % 2], start + dt.timedelta(seconds=a), start + dt.timedelta(hours=s)) for i, (a, s) in enumerate(zip(arrived, seen))]
+    want = {}
+    for name, at, harvested in rows:
+        latest = max((h for _, a, h in rows if a < at), default=harvested)
+        lag = max(int((latest - harvested).total_seconds()), 0)
+        n, late, most = want.get(name, (0, 0, 0))
+        want[name] = (n + 1, late + (lag > 86_400), max(most, lag))
+    found = late_record_report(spark.createDataFrame(rows, "dataset_id string, arrived_at timestamp, last_seen_at timestamp")).collect()
+    assert {row[0]: tuple(row)[1:] for row in found} == want
