@@ -50,15 +50,14 @@ def breadth_job(spark: SparkSession, base_dir: str, store: OutputStore, rank: st
     p = plan.rank_pass(rank)
     store.write(f"{rank}_matched_links", p.ranked_links)
     store.write(f"{rank}_prey_map", p.prey_map)
-    store.write_tsv(f"{rank}_likely_homonyms", p.homonyms, order=list(p.homonyms.columns), single_file=True)
+    store.write_tsv(f"{rank}_likely_homonyms", p.homonyms, order=list(p.homonyms.columns))
     store.write(f"{rank}_pred_prey", p.pred_prey)
-    store.write_tsv(f"{rank}_prey_frequency", p.pair_frequency, single_file=True,
+    store.write_tsv(f"{rank}_prey_frequency", p.pair_frequency,
                     order=[F.col("n").desc(), F.col("prey_name").desc(), F.col("rank_name").desc()])
     store.write_tsv(f"{rank}_majority", p.majority, order=["rank_name"], single_file=True)
     store.write_tsv(f"{rank}_minority", p.minority, order=["rank_name"], single_file=True)
-    store.write_tsv(f"{rank}_predator_majority", p.predator_majority, order=["pred_id", "pred_name", "rank_name"],
-                    single_file=True)
-    store.write_tsv(f"{rank}_breadth", p.breadth, order=["pred_id", "pred_name"], single_file=True)
+    store.write_tsv(f"{rank}_predator_majority", p.predator_majority, order=["pred_id", "pred_name", "rank_name"])
+    store.write_tsv(f"{rank}_breadth", p.breadth, order=["pred_id", "pred_name"])
     return p
 
 
@@ -130,8 +129,8 @@ def export_reports(spark: SparkSession, base_dir: str, store: OutputStore) -> Ou
         p = plan.rank_pass(rank)
         store.write_tsv(f"{rank}_majority", p.majority, order=["rank_name"], single_file=True)
         store.write_tsv(f"{rank}_minority", p.minority, order=["rank_name"], single_file=True)
-        store.write_tsv(f"{rank}_breadth", p.breadth, order=["pred_id", "pred_name"], single_file=True)
-        store.write_tsv(f"{rank}_prey_frequency", p.pair_frequency, single_file=True,
+        store.write_tsv(f"{rank}_breadth", p.breadth, order=["pred_id", "pred_name"])
+        store.write_tsv(f"{rank}_prey_frequency", p.pair_frequency,
                         order=[F.col("n").desc(), F.col("prey_name").desc(), F.col("rank_name").desc()])
     store.write_tsv("diet_matrix", plan.category_matrix, header=True, order=["id", "name"], single_file=True)
     store.write_tsv("match_summary", plan.match_summary, order=["relation"], single_file=True)

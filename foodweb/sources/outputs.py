@@ -20,8 +20,8 @@ def write_tsv(frame: DataFrame, path: str, header: bool = False, order=None, sin
               compression: str | None = None) -> None:
     """Tab-separated text without quoting: empty strings and NULLs both become empty fields.
 
-    With `order`, rows are sorted; with `single_file`, the sorted rows go to one part file in order
-    (meant for reports, whose size is that of a summary rather than of the records).
+    With `order`, rows are sorted across all part files: reading these by name gives the rows in order, however many
+    there are. With `single_file`, the sorted rows go to one file (only for short lists that don't grow with the records).
     """
     if single_file:
         out = frame.repartition(1)
