@@ -1,9 +1,9 @@
 """Tables maintained batch by batch: the distinct-interactions table, latest deliveries, the diet matrix.
 
-Every store keeps one committed set of rows per batch id (see `foodweb.streaming.sinks.BatchTable`):
-applying a batch that is already committed does nothing, and a stopped run resumes with the first batch
-not yet committed. The interaction and delivery stores hold per-batch partial aggregates whose merge
-(min, max, distinct, max of a struct) does not depend on how rows are split into batches or ordered.
+Every store commits its batches by id (see `foodweb.streaming.sinks`): applying a batch that is already
+committed does nothing, and a stopped run resumes with the first batch not yet committed. A batch rewrites only
+those parts of the interaction and delivery tables that its keys fall in. How they merge (min, max, distinct,
+max of a struct) does not depend on how rows are split into batches or ordered.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from foodweb.plans.diet import DietPlan
 from foodweb.schemas import INTERACTION_FIELDS
 from foodweb.session import fresh_dir
 from foodweb.sources.tables import Tables
-from foodweb.streaming.sinks import BatchTable
+from foodweb.streaming.sinks import BatchTable, MergedTable
 
 
 def month_index(column="last_seen_at"):
@@ -47,20 +47,23 @@ def batch_contents(records: DataFrame, index=None) -> list[tuple[int, int]]:
 
 
 # ---- distinct interactions ------------------------------------------------------------------
-def upsert_interactions(store: BatchTable, batch: DataFrame, batch_id: int) -> None:
+def _seen(rows: DataFrame, first: str = "first_seen_at") -> DataFrame:
+    return rows.groupBy(*INTERACTION_FIELDS, "record_id").agg(F.min(first).alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"))
+
+
+def interaction_store(spark: SparkSession, root: str) -> MergedTable:
+    """Harvest times of each record of each distinct interaction; all records of an interaction are in one part."""
+    return MergedTable(spark, root, INTERACTION_FIELDS, _seen)
+
+
+def upsert_interactions(store: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of records into the distinct-interactions store."""
-    partial = batch.groupBy(*INTERACTION_FIELDS, "record_id").agg(
-        F.min("last_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
-    )
-    store.write(partial, batch_id)
+    store.write(_seen(batch, "last_seen_at"), batch_id)
 
 
-def interaction_table(store: BatchTable) -> DataFrame:
+def interaction_table(store: MergedTable) -> DataFrame:
     """The distinct-interactions table as of the committed batches."""
-    per_record = store.read().groupBy(*INTERACTION_FIELDS, "record_id").agg(
-        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
-    )
-    return per_record.groupBy(*INTERACTION_FIELDS).agg(
+    return store.read().groupBy(*INTERACTION_FIELDS).agg(
         F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"),
         F.count(F.lit(1)).alias("n_records"),
     )
@@ -71,7 +74,7 @@ def run_interaction_upsert(spark: SparkSession, records: DataFrame, root: str, i
 
     A batch that has gained rows is merged again as a whole, which changes nothing for the rows merged before.
     """
-    store = BatchTable(spark, root)
+    store = interaction_store(spark, root)
     index = year_index() if index is None else index
     for batch, content in batch_contents(records, index):
         if not store.committed(content):
@@ -86,19 +89,20 @@ def interaction_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- latest deliveries ----------------------------------------------------------------------
-def merge_deliveries(store: BatchTable, batch: DataFrame, batch_id: int) -> None:
-    partial = batch.groupBy("record_id").agg(
-        F.max(F.struct("last_seen_at", *Q.LATEST_FIELDS)).alias("latest"), F.count(F.lit(1)).alias("n_deliveries")
-    )
-    store.write(partial, batch_id)
+def delivery_store(spark: SparkSession, root: str) -> MergedTable:
+    """The latest delivery of each record and the number of its deliveries."""
+    newest = lambda rows: rows.groupBy("record_id").agg(F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries"))
+    return MergedTable(spark, root, ("record_id",), newest)
 
 
-def latest_table(store: BatchTable) -> DataFrame:
-    merged = store.read().groupBy("record_id").agg(
-        F.max("latest").alias("_b"), F.sum("n_deliveries").alias("n_deliveries")
-    )
-    return merged.select("record_id", *[F.col(f"_b.{c}").alias(c) for c in Q.LATEST_FIELDS],
-                         F.col("_b.last_seen_at").alias("last_seen_at"), "n_deliveries")
+def merge_deliveries(store: MergedTable, batch: DataFrame, batch_id: int) -> None:
+    store.write(batch.groupBy("record_id").agg(
+        F.max(F.struct("last_seen_at", *Q.LATEST_FIELDS)).alias("latest"), F.count(F.lit(1)).alias("n_deliveries")), batch_id)
+
+
+def latest_table(store: MergedTable) -> DataFrame:
+    return store.read().select("record_id", *[F.col(f"latest.{c}").alias(c) for c in Q.LATEST_FIELDS],
+                               F.col("latest.last_seen_at").alias("last_seen_at"), "n_deliveries")
 
 
 # ---- diet matrix, month by month ------------------------------------------------------------

@@ -9,6 +9,7 @@ nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +78,49 @@ class BatchTable:
         rows = self.read()
         best = rows.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
         return rows.join(best, [*key, "batch_id"]).drop("batch_id")
+
+
+class MergedTable:
+    """A table with one row per key that batches are merged into, in parts by the hash of the key.
+
+    A batch reads and rewrites only the parts that its keys fall in. The new parts are then committed as one row of a
+    log, which tells readers where the newest version of each part lies; a batch id that is in the log changes nothing.
+    `merge` reduces rows of the table, old and new together, to one per key. One batch may be merged at a time.
+    """
+
+    LOG_SCHEMA = "version long, batch_id long, path string, parts array<int>"
+
+    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...], merge: Callable[[DataFrame], DataFrame], parts: int = 32):
+        self.spark, self.root, self.key, self.merge, self.parts = spark, root.rstrip("/"), key, merge, parts
+        try:
+            self._log = [tuple(row) for row in spark.read.schema(self.LOG_SCHEMA).json(f"{self.root}/_merged").orderBy("version").collect()]
+        except AnalysisException:
+            self._log = []
+
+    def committed(self, batch_id: int) -> bool:
+        return any(known == batch_id for _, known, _, _ in self._log)
+
+    def part_paths(self) -> dict[int, str]:
+        """Where the newest version of each part lies."""
+        return {part: f"{path}/_part={part}" for _, _, path, parts in self._log for part in parts}
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge `rows`, which have the columns of the table, as batch `batch_id`."""
+        if self.committed(batch_id):
+            return
+        part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int").alias("_part")
+        touched = [row[0] for row in rows.select(part).distinct().collect()]  # no more than there are parts
+        stored = [path for at, path in self.part_paths().items() if at in touched]
+        if stored:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*stored))
+        path = f"{self.root}/data/{uuid.uuid4().hex[:12]}"
+        self.merge(rows).select("*", part).repartition("_part").write.partitionBy("_part").parquet(path)
+        commit = (len(self._log), batch_id, path, touched)
+        self.spark.createDataFrame([commit], self.LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_merged")
+        self._log.append(commit)
+
+    def read(self) -> DataFrame:
+        paths = self.part_paths().values()
+        if not paths:
+            raise ValueError(f"nothing was merged under {self.root}")
+        return self.spark.read.parquet(*paths)

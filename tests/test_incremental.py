@@ -11,7 +11,6 @@ from foodweb.plans import incremental as I
 from foodweb.plans import study
 from foodweb.plans.diet import DietPlan
 from foodweb.sources.tables import Tables
-from foodweb.streaming.sinks import BatchTable
 
 
 def _same(got, want):
@@ -27,7 +26,7 @@ def _direct_upsert(records):
 
 def test_upsert_does_not_depend_on_batching_and_ignores_reapplied_batches(spark, odd_dir):
     records = Tables(spark, odd_dir).interaction_records
-    store = BatchTable(spark, tempfile.mkdtemp(prefix="foodweb-upsert-"))
+    store = I.interaction_store(spark, tempfile.mkdtemp(prefix="foodweb-upsert-"))
     by_hash = (F.xxhash64("record_id", "dataset_id") % 5 + 5) % 5
     for batch in [3, 1, 4, 0, 2, 1, 3]:  # out of order, with batches applied twice
         I.upsert_interactions(store, records.where(by_hash == batch), batch)
@@ -41,9 +40,25 @@ def test_upsert_picks_up_rows_of_a_year_that_was_merged_before(spark, small_dir)
     _same(I.run_interaction_upsert(spark, records, root), _direct_upsert(records))
 
 
+def test_small_batch_rewrites_only_its_part(spark, small_dir):
+    records = Tables(spark, small_dir).interaction_records
+    root = tempfile.mkdtemp(prefix="foodweb-upsert-")
+    store = I.interaction_store(spark, root)
+    I.upsert_interactions(store, records, 1)
+    before = store.part_paths()
+    one = records.where(F.col("record_id") == records.agg(F.min("record_id")).first()[0]).limit(1)
+    I.upsert_interactions(store, one, 2)
+    after = store.part_paths()
+    assert len(before) == store.parts and sum(before[part] != after[part] for part in before) == 1
+    again = I.interaction_store(spark, root)  # as a later run finds it
+    I.upsert_interactions(again, one, 2)
+    assert again.part_paths() == after
+    _same(I.interaction_table(again), _direct_upsert(records))
+
+
 def test_latest_delivery_merge_matches_direct_query(spark, odd_dir):
     records = Tables(spark, odd_dir).interaction_records
-    store = BatchTable(spark, tempfile.mkdtemp(prefix="foodweb-latest-"))
+    store = I.delivery_store(spark, tempfile.mkdtemp(prefix="foodweb-latest-"))
     by_hash = (F.xxhash64("record_id", "last_seen_at") % 4 + 4) % 4
     for batch in [2, 0, 3, 1, 0]:
         I.merge_deliveries(store, records.where(by_hash == batch), batch)
