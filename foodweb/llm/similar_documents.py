@@ -36,6 +36,8 @@ COUNTED_WHOLE = 100
 COUNTED_TIMES = 2.0
 #: What comparing two sets costs, in keys written.
 COMPARISON_COST = 20
+#: Stands for the count of shingles that aren't counted and come last; higher counts are taken for the one below it.
+_LAST_COUNT = (1 << 15) - 1
 
 
 class _WordHashes(dict):
@@ -137,21 +139,32 @@ def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> Dat
     """node, size, length and first: those of a set's first shingles that are in other sets too, as structs of at and key.
 
     The order is that of the number of sets which count a shingle, then of its hash. A shingle that only one set has takes a
-    place (`at`) but isn't listed. Sets have the lists `small` and `large` of what they count in either of two orders, in
-    which keys of `small` are negative. `further` has what they need of the hashes from `low` on, which come last uncounted.
+    place (`at`) but isn't listed. Sets have the lists `small` and `large` of what they count in either of two orders; the
+    keys of `small` come out negative. `further` has what they need of the hashes from `low` on, which come last uncounted.
     """
-    # There are more of these rows than of any others, so they hold no more than the two keys.
-    rows = sets.select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key"))
-    common = rows.groupBy("key").agg(F.count("*").cast("int").alias("count")).where("count > 1")
+    # There are more of these rows than of any others: they hold no more than the two keys, and are shuffled once, for the
+    # counts and for the join alike. Both need all columns for that.
+    rows = sets.select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key")).repartition("key")
+    common = (rows.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("least_node"), F.max("node").alias("greatest_node"))
+              .where("least_node < greatest_node").select("key", "count"))
+    # One number for the place in the order: the count, then 48 bits of the hash. Shingles that share it count as one, which
+    # can only make more sets meet.
     last = F.lit(False) if low == 1 << 63 else F.col("key") >= low
-    one = F.struct(last.alias("last"), F.when(last, 0).otherwise(F.col("count")).alias("count"), "key")
+    count = F.when(last, _LAST_COUNT).otherwise(F.least("count", F.lit(_LAST_COUNT - 1)))
+    place = F.shiftleft(count.cast("long"), 48).bitwiseOR(F.col("key").bitwiseAND(F.lit((1 << 48) - 1)))
     # A set's own shingles are few enough for one list.
-    own = rows.join(common, "key").groupBy("node", (F.col("key") < 0).alias("whole")).agg(F.collect_list(one).alias("found"), F.count_if(~last).alias("shared"))
-    own = own.join(sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large")), "node")
-    counted = F.when(F.col("whole"), F.col("n_small")).otherwise(F.col("n_large"))
-    placed = F.transform(F.array_sort("found"), lambda one, i: F.struct(F.when(one["last"], counted).otherwise(counted - F.col("shared") + i).alias("at"), one["key"].alias("key")))
+    listed = lambda wanted: F.array_sort(F.collect_list(F.when(wanted, place)))
+    own = (rows.join(common, "key").groupBy("node").agg(listed(F.col("key") < 0).alias("of_small"), listed(F.col("key") >= 0).alias("of_large"))
+           .join(sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large")), "node"))
+
+    def placed(found: str, counted: str, key: Callable[[Column], Column]) -> Column:
+        uncounted = lambda one: one >= _LAST_COUNT << 48
+        alone = F.col(counted) - F.size(F.filter(found, lambda one: ~uncounted(one)))
+        return F.transform(found, lambda one, i: F.struct(F.when(uncounted(one), F.col(counted)).otherwise(alone + i).alias("at"), key(one).alias("key")))
+
     length = _first_length(least)
-    return own.select("node", "size", length.alias("length"), F.filter(placed, lambda one: one["at"] < length).alias("first"))
+    both = F.concat(placed("of_small", "n_small", lambda one: -1 - one), placed("of_large", "n_large", lambda one: one))
+    return own.select("node", "size", length.alias("length"), F.filter(both, lambda one: one["at"] < length).alias("first"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str = "0.8") -> DataFrame:
@@ -201,7 +214,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
         return (with_worked_columns(texts, [], [F.col("text")], work, made).join(named.select("digest", "node"), "digest")
                 .select("node", "shingles").dropDuplicates(["node"]))
 
-    met = staged(_first_shingles(heads, least, low).where(F.size("first") > 0).select("node").distinct(), "candidates")
+    met = staged(_first_shingles(heads, least, low).where(F.size("first") > 0).select("node"), "candidates")
     whole = staged(whole_sets(met), "shingle-sets")
     none = F.array().cast(lists)
     firsts = staged(_first_shingles(whole.select("node", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("small"), none.alias("large"), none.alias("further")), least), "first-shingles")
