@@ -154,16 +154,18 @@ def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> Dat
     place = F.shiftleft(count.cast("long"), 48).bitwiseOR(F.col("key").bitwiseAND(F.lit((1 << 48) - 1)))
     # A set's own shingles are few enough for one list.
     listed = lambda wanted: F.array_sort(F.collect_list(F.when(wanted, place)))
-    own = (rows.join(common, "key").groupBy("node").agg(listed(F.col("key") < 0).alias("of_small"), listed(F.col("key") >= 0).alias("of_large"))
+    own = (rows.join(common, "key").groupBy("node")
+           .agg(listed(F.col("key") < 0).alias("of_small"), F.count_if(~last & (F.col("key") < 0)).alias("shared_small"),
+                listed(F.col("key") >= 0).alias("of_large"), F.count_if(~last & (F.col("key") >= 0)).alias("shared_large"))
            .join(sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large")), "node"))
 
-    def placed(found: str, counted: str, key: Callable[[Column], Column]) -> Column:
-        uncounted = lambda one: one >= _LAST_COUNT << 48
-        alone = F.col(counted) - F.size(F.filter(found, lambda one: ~uncounted(one)))
-        return F.transform(found, lambda one, i: F.struct(F.when(uncounted(one), F.col(counted)).otherwise(alone + i).alias("at"), key(one).alias("key")))
+    def placed(order: str, key: Callable[[Column], Column]) -> Column:
+        counted, alone = F.col(f"n_{order}"), F.col(f"n_{order}") - F.col(f"shared_{order}")
+        at = lambda one, i: F.when(one >= _LAST_COUNT << 48, counted).otherwise(alone + i)
+        return F.transform(f"of_{order}", lambda one, i: F.struct(at(one, i).alias("at"), key(one).alias("key")))
 
     length = _first_length(least)
-    both = F.concat(placed("of_small", "n_small", lambda one: -1 - one), placed("of_large", "n_large", lambda one: one))
+    both = F.concat(placed("small", lambda one: -1 - one), placed("large", lambda one: one))
     return own.select("node", "size", length.alias("length"), F.filter(both, lambda one: one["at"] < length).alias("first"))
 
 
