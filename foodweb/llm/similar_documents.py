@@ -142,8 +142,8 @@ def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> Dat
     place (`at`) but isn't listed. Sets have the lists `small` and `large` of what they count in either of two orders; the
     keys of `small` come out negative. `further` has what they need of the hashes from `low` on, which come last uncounted.
     """
-    # There are more of these rows than of any others: they hold no more than the two keys, and are shuffled once, for the
-    # counts and for the join alike. Both need all columns for that.
+    # There are more of these rows than of any others: they hold no more than the two keys. Counts and join read the same
+    # columns in the same partitions, so that Spark may shuffle them once for both.
     rows = sets.select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key")).repartition("key")
     common = (rows.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("least_node"), F.max("node").alias("greatest_node"))
               .where("least_node < greatest_node").select("key", "count"))
