@@ -67,6 +67,25 @@ def test_minhash_pairs_recall_and_precision(planted_sets):
         assert abs(r.est_jaccard - truth[key]) <= 0.1
 
 
+@pytest.fixture(scope="module")
+def crowded_sets(spark):
+    """Many sets over few tokens, and three owners of one more set (made up for the test)."""
+    rng = random.Random(3)
+    sets = {(f"P:{i}", "x"): set(rng.sample(range(60), rng.randint(8, 20))) for i in range(1500)}
+    sets |= {(f"Q:{i}", "x"): set(range(12)) for i in range(3)}
+    sets[("R:0", "x")] = set(range(1, 12))
+    rows = [(*key, f"Order{token:02d}") for key, tokens in sets.items() for token in tokens]
+    return S.diet_sets(spark.createDataFrame(rows, "pred_id string, pred_name string, rank_name string")).localCheckpoint(), sets
+
+
+def test_unrelated_sets_over_few_tokens_are_no_candidates(crowded_sets):
+    df, sets = crowded_sets
+    assert S.part_candidates(df, 0.8).count() < len(sets)
+    got = {(r.pred_id_a, r.pred_id_b) for r in S.exact_pairs(df, 0.8).collect()}
+    assert got == {(a[0], b[0]) for a, b in _brute_pairs(sets, 0.8)}
+    assert {("Q:0", "Q:1"), ("Q:0", "Q:2"), ("Q:1", "Q:2"), ("Q:2", "R:0")} <= got
+
+
 def _brute_levels(links, rounds):
     links = {(c, r) for c, r in links if c != r}
     nodes = {n for pair in links for n in pair}
