@@ -38,6 +38,10 @@ def names_within_two_edits(names: DataFrame, candidates: DataFrame) -> DataFrame
     """
     lengths = names.select(F.explode(F.sequence(F.length("name") - 2, F.length("name") + 2)).alias("_length")).distinct()
     near = candidates.join(lengths, F.length("candidate") == F.col("_length"), "left_semi")
-    met = _shortened(names, "name").join(_shortened(near, "candidate"), "_key")
+    # Each name gives hundreds of texts, which Spark's estimate of a table's size leaves out. So short lists of names are
+    # spread over many tasks, and the hint keeps Spark from broadcasting all texts.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names, near = names.repartition(tasks), near.repartition(tasks)
+    met = _shortened(names, "name").join(_shortened(near, "candidate").hint("merge"), "_key")
     edits = F.levenshtein("name", "candidate", 2)  # -1 beyond two
     return met.select("name", "candidate", edits.alias("edits")).where("edits > 0").distinct()

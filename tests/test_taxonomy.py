@@ -39,6 +39,15 @@ def test_names_near_each_other(spark):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("Gadus morhua",)], "name string")
+    candidates = spark.createDataFrame([("Gadus morrhua",)], "candidate string")
+    found = names_within_two_edits(names, candidates)
+    assert found.collect() == [("Gadus morhua", "Gadus morrhua", 1)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_corrections_of_unmatched_prey(spark, data_root):
     folder = f"{data_root}/sf0.01"
     con = duckdb_over(folder)
