@@ -86,6 +86,11 @@ def test_unrelated_sets_over_few_tokens_are_no_candidates(crowded_sets):
     assert {("Q:0", "Q:1"), ("Q:0", "Q:2"), ("Q:1", "Q:2"), ("Q:2", "R:0")} <= got
 
 
+def test_bits_dismiss_unlike_sets_of_one_band(crowded_sets):
+    df, sets = crowded_sets
+    assert S.band_candidates(df, 0.8, bands=20, rows_per_band=1).count() < len(sets)
+
+
 def _brute_levels(links, rounds):
     links = {(c, r) for c, r in links if c != r}
     nodes = {n for pair in links for n in pair}
