@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from foodweb import rules
 from foodweb.functions import columns as C
+from foodweb.operators import edges as E
 from foodweb.operators import quality as Q
 from foodweb.operators import resolve as R
-from foodweb.plans.diet import DietPlan
+from foodweb.plans.diet import PRED, PREY, TERM, DietPlan
 from foodweb.schemas import INTERACTION_FIELDS
 from foodweb.session import fresh_dir
 from foodweb.sources.tables import Tables
-from foodweb.streaming.sinks import BatchTable, MergedTable
+from foodweb.streaming.sinks import MergedTable
 
 
 def month_index(column="last_seen_at"):
@@ -106,92 +108,98 @@ def latest_table(store: MergedTable) -> DataFrame:
 
 
 # ---- diet matrix, month by month ------------------------------------------------------------
-LINK_SCHEMA = "id int, name string, resolved_id string, resolved_name string"
+LINK = ("id", "name", "resolved_id")
+LINK_SCHEMA = "id int, name string, resolved_id string, turn int"
 
 
 class MatrixBuilder:
     """Keeps the diet matrix current as monthly batches of records arrive.
 
-    Each month writes, in one attempt folder, its new (predator, prey entry) links, the ambiguous ids after
-    it and the matrix after it, then commits the folder in one log row. A month recomputes only predators
-    that gained links, plus predators linked to an entry whose ambiguity changed (an entry becomes
-    ambiguous when a later month reaches a namesake in the same scheme).
+    Each month has a turn, and is stored as the changes that it brings to its predators: by how many the prey entries in
+    each category grow or shrink. They shrink when an entry becomes ambiguous, because a month reaches a namesake in the same
+    scheme. The matrix after any month is the sum of the changes up to it, so no month reads or rewrites predators it doesn't
+    touch. Months that wait together share one pass over their records and links, and are committed by one row of the log each.
     """
 
+    LOG_SCHEMA = "turn int, month long, content long, path string"
+
     def __init__(self, spark: SparkSession, tables: Tables, root: str):
-        self.spark = spark
-        self.tables = tables
-        self.root = root
-        self.months = BatchTable(spark, f"{root}/months", "path string")
-        setup = DietPlan(tables, stage_dir=f"{root}/dictionary-{uuid.uuid4().hex[:12]}")
-        by_id, by_name = setup.link_maps
-        self.maps = (setup.staged(by_id, "links_by_id"), setup.staged(by_name, "links_by_name"))
-        self.flags = setup.staged(setup.entry_flags, "entry_flags")
-
-    def _latest_dir(self) -> str | None:
-        """The folder committed last: months may be applied in any order."""
-        paths = self.months.paths()
-        return paths[-1] if paths else None
-
-    def month_links(self, records: DataFrame) -> DataFrame:
-        plan = DietPlan(self.tables, records=records, stage=False, link_maps=self.maps)
-        preds = plan.namespace_pairs.select(
-            C.strip_code_prefix("pred_id").alias("id"), F.col("pred_name").alias("name"), "prey_id", "prey_name"
-        )
-        names = plan.entries.select("resolved_id", "resolved_name")
-        entries = plan.prey_links.join(names, "resolved_id")
-        joined = R.join_on_terms(preds, entries, ("prey_id", "prey_name"), ("term_id", "term_name"))
-        return joined.select("id", "name", "resolved_id", "resolved_name").distinct()
-
-    def all_links(self, extra: str | None = None) -> DataFrame:
-        paths = [f"{p}/links" for p in self.months.paths()] + ([f"{extra}/links"] if extra else [])
-        if not paths:
-            return self.spark.createDataFrame([], LINK_SCHEMA)
-        return self.spark.read.parquet(*paths)
-
-    def apply(self, records: DataFrame, month: int, content: int) -> None:
-        """Add a month of records; one whose rows (by their hash `content`) are all in already changes nothing."""
-        folder = f"{self.root}/data/month={month}/rows={content}/"
-        if any(path.startswith(folder) for path in self.months.paths()):
+        self.spark, self.tables, self.root = spark, tables, root
+        try:
+            self._log = [tuple(row) for row in spark.read.schema(self.LOG_SCHEMA).json(f"{root}/_months").orderBy("turn").collect()]
+        except AnalysisException:
+            self._log = []
+
+    def months(self) -> list[int]:
+        """The months applied so far, in order of their turns; one that gained rows later is listed again."""
+        return [month for _, month, _, _ in self._log]
+
+    def _paths(self, kind: str) -> list[str]:
+        return [f"{path}/{kind}" for path in dict.fromkeys(path for *_, path in self._log)]
+
+    def _links(self, plan: DietPlan, records: DataFrame) -> DataFrame:
+        """Prey entries of each predator, with the first turn that reaches them."""
+        edges = plan.record_edges = E.orient(records, keep=["turn"])
+        preds = plan.fish_links.select(*TERM, C.strip_code_prefix("resolved_id").alias("id"), F.col("resolved_name").alias("name"))
+        pairs = R.join_on_terms(edges, preds, PRED, TERM).groupBy("id", "name", *PREY).agg(F.min("turn").alias("turn"))
+        pairs = plan.staged(pairs, "pairs")
+        plan.prey_terms = pairs.select(F.col("prey_id").alias("term_id"), F.col("prey_name").alias("term_name")).distinct()
+        return R.join_on_terms(pairs, plan.prey_links, PREY, TERM).groupBy(*LINK).agg(F.min("turn").alias("turn"))
+
+    def _changes(self, links: DataFrame, entries: DataFrame) -> DataFrame:
+        """What each turn adds to the prey entries of a predator, in all and by category."""
+        group = ("resolved_name", "scheme")
+        reached = links.groupBy("resolved_id").agg(F.min("turn").alias("turn")).join(entries.select("resolved_id", "resolved_name"), "resolved_id")
+        reached = reached.withColumn("scheme", C.id_scheme("resolved_id"))
+        order = Window.partitionBy(*group).orderBy("turn", "resolved_id")
+        second = reached.withColumn("_rn", F.row_number().over(order)).where("_rn = 2").select(*group, F.col("turn").alias("until"))
+        until = R.join_on_terms(reached.select("resolved_id", *group), second, group).select("resolved_id", "until")
+        counted = links.where("id IS NOT NULL").join(until, "resolved_id", "left").where("until IS NULL OR turn < until")
+        step = lambda turn, sign: F.struct(F.col(turn).alias("turn"), F.lit(sign).alias("sign"))
+        steps = F.explode(F.array(step("turn", 1), step("until", -1))).alias("step")
+        rows = counted.select(*LINK, steps).select(*LINK, "step.*").where(F.col("turn") >= len(self._log))
+        sums = [F.sum(F.col("sign") * F.col(n)).cast("int").alias(n) for n in rules.CATEGORY_NAMES]
+        return rows.join(entries, "resolved_id").groupBy("turn", "id", "name").agg(F.sum("sign").cast("int").alias("n_entries"), *sums)
+
+    def apply(self, records: DataFrame, batches: list[tuple[int, int]]) -> None:
+        """Add months of records, given with a hash of their rows; those whose rows are all in already change nothing."""
+        known = {(month, content) for _, month, content, _ in self._log}
+        waiting = [batch for batch in batches if batch not in known]
+        if not waiting:
             return
-        previous = self._latest_dir()
-        attempt = f"{folder}attempt-{uuid.uuid4().hex[:12]}"
-        self.month_links(records).write.parquet(f"{attempt}/links")
-        links = self.all_links(extra=attempt)
-        reached = links.select("resolved_name", "resolved_id").distinct().withColumn("scheme", C.id_scheme("resolved_id"))
-        counts = reached.groupBy("resolved_name", "scheme").agg(F.count(F.lit(1)).alias("_n"))
-        reached.join(counts.where(F.col("_n") >= 2), ["resolved_name", "scheme"]).select("resolved_id") \
-            .write.parquet(f"{attempt}/ambiguous")
-        ambiguous = self.spark.read.parquet(f"{attempt}/ambiguous")
-        old_ambiguous = (self.spark.read.parquet(f"{previous}/ambiguous") if previous
-                         else self.spark.createDataFrame([], "resolved_id string"))
-        changed = ambiguous.join(old_ambiguous, "resolved_id", "left_anti").unionByName(
-            old_ambiguous.join(ambiguous, "resolved_id", "left_anti"))
-        touched = self.spark.read.parquet(f"{attempt}/links").select("id", "name")
-        via_change = links.join(changed, "resolved_id", "left_semi").select("id", "name")
-        affected = touched.unionByName(via_change).where(F.col("id").isNotNull()).distinct()
-        rows = links.where(F.col("id").isNotNull()).join(affected, ["id", "name"], "left_semi") \
-            .join(ambiguous, "resolved_id", "left_anti")
+        first = len(self._log)
+        path = f"{self.root}/data/{uuid.uuid4().hex[:12]}"
+        plan = DietPlan(self.tables, stage_dir=f"{path}/stages")
+        plan.link_maps = tuple(plan.staged(links, f"links_{i}") for i, links in enumerate(plan.link_maps))
+        entries = plan.staged(plan.entry_flags.join(plan.entries.select("resolved_id", "resolved_name"), "resolved_id"), "entries")
+        turns = F.create_map(*(F.lit(value) for turn, (month, _) in enumerate(waiting, first) for value in (month, turn)))
+        months = [month for month, _ in waiting]
+        rows = records.where(month_range(min(months), max(months))).withColumn("turn", turns[month_index()]).where("turn IS NOT NULL")
+        links, stored = self._links(plan, rows), self._paths("links")
+        if stored:
+            links = R.join_on_terms(links, self.spark.read.schema(LINK_SCHEMA).parquet(*stored), LINK, how="left_anti")
+        links.write.parquet(f"{path}/links")
+        links = self.spark.read.schema(LINK_SCHEMA).parquet(*stored, f"{path}/links")
+        self._changes(links, entries).write.parquet(f"{path}/changes")
+        commits = [(turn, month, content, path) for turn, (month, content) in enumerate(waiting, first)]
+        self.spark.createDataFrame(commits, self.LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_months")
+        self._log += commits
+
+    def current(self, turns: int | None = None) -> DataFrame:
+        """The matrix after all months applied so far, or after the first `turns` of them."""
         names = list(rules.CATEGORY_NAMES)
-        fresh = rows.select("id", "name", "resolved_id").distinct().join(self.flags, "resolved_id").groupBy(
-            "id", "name").agg(*[F.max(n).alias(n) for n in names])
-        fresh = fresh.select("id", "name", *names, F.lit(len(names)).alias("Categories_total"),
-                             sum((F.col(n) for n in names), F.lit(0)).cast("int").alias("Categories_matched"))
-        if previous:
-            kept = self.spark.read.parquet(f"{previous}/matrix").join(affected, ["id", "name"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.parquet(f"{attempt}/matrix")
-        self.months.commit(len(self.months.paths()), attempt)
-
-    def current(self) -> DataFrame:
-        latest = self._latest_dir()
-        return self.spark.read.parquet(f"{latest}/matrix")
-
-
-def month_range(batch_id: int):
-    """Rows of one harvest month, as a range on last_seen_at so that the scan can skip row groups."""
-    year, month = divmod(int(batch_id), 100)
-    start = f"{year:04d}-{month:02d}-01 00:00:00"
+        changes = self.spark.read.parquet(*self._paths("changes"))
+        if turns is not None:
+            changes = changes.where(F.col("turn") < turns)
+        sums = changes.groupBy("id", "name").agg(F.sum("n_entries").alias("n_entries"), *(F.sum(n).alias(n) for n in names)).where("n_entries > 0")
+        flags = sums.select("id", "name", *((F.col(n) > 0).cast("int").alias(n) for n in names))
+        return flags.select("*", F.lit(len(names)).alias("Categories_total"), sum((F.col(n) for n in names), F.lit(0)).cast("int").alias("Categories_matched"))
+
+
+def month_range(first: int, last: int):
+    """Rows of the harvest months from `first` to `last`, as a range on last_seen_at so that the scan can skip row groups."""
+    year, month = divmod(int(last), 100)
+    start = f"{first // 100:04d}-{first % 100:02d}-01 00:00:00"
     end = f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01 00:00:00"
     seen = F.col("last_seen_at")
     return (seen >= C.utc_instant(start)) & (seen < C.utc_instant(end))
@@ -201,8 +209,7 @@ def run_incremental_matrix(spark: SparkSession, tables: Tables, root: str, recor
     """Apply every month with rows that are not yet in the store under `root`; returns the stored matrix."""
     records = tables.interaction_records if records is None else records
     builder = MatrixBuilder(spark, tables, root)
-    for month, content in batch_contents(records):
-        builder.apply(records.where(month_range(month)), month, content)
+    builder.apply(records, batch_contents(records))
     return builder.current()
 
 

@@ -77,3 +77,14 @@ def test_incremental_matrix_resumes_and_matches_the_whole_matrix(spark, small_di
     want = DietPlan(tables, records=year).category_matrix
     _same(again, DietPlan(tables, records=first_half).category_matrix)
     _same(got, want)
+
+
+def test_months_that_wait_together_share_one_pass_and_keep_the_matrix_after_each(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    records = tables.interaction_records.where(F.year("last_seen_at") == 2019)
+    builder = I.MatrixBuilder(spark, tables, tempfile.mkdtemp(prefix="foodweb-matrix-"))
+    months = I.batch_contents(records)
+    builder.apply(records, months)
+    assert builder.months() == [month for month, _ in months]
+    assert len(builder._paths("changes")) == 1
+    _same(builder.current(turns=5), DietPlan(tables, records=records.where(F.month("last_seen_at") <= 5)).category_matrix)
