@@ -31,7 +31,7 @@ def prepare_edges_job(spark: SparkSession, base_dir: str, store: OutputStore) ->
     store.write_tsv("interaction_labels", plan.labels, order=["interaction_type"], single_file=True)
     plan.edges = plan.record_edges = plan.spark.read.parquet(store.write("oriented_edges", plan.edges))
     store.write("resolved_edges", plan.resolved_edges)
-    plan.namespace_edges = plan.spark.read.parquet(store.write("namespace_edges", plan.namespace_edges))
+    plan.namespace_edges = plan.pair_edges = plan.spark.read.parquet(store.write("namespace_edges", plan.namespace_edges))
     return plan
 
 
@@ -40,7 +40,7 @@ def _stored_plan(spark, base_dir, store: OutputStore) -> DietPlan:
     plan = _plan(spark, base_dir, store)
     plan.interactions = store.read("interactions", own=True)
     plan.edges = plan.record_edges = store.read("oriented_edges", own=True)
-    plan.namespace_edges = store.read("namespace_edges", own=True)
+    plan.namespace_edges = plan.pair_edges = store.read("namespace_edges", own=True)
     return plan
 
 

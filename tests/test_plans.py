@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from foodweb.plans import approx, study
+from foodweb.plans import approx, incremental, learning, study
+from foodweb.plans.evidence import Evidence
+from foodweb.sources.tables import Tables
 
 PLANNED = [
     study.prepare_edges, study.namespace_edges, study.unmatched_prey, study.path_links, study.category_matrix,
@@ -30,3 +34,9 @@ def test_records_scan_reads_only_the_term_fields(spark, small_dir):
            "target_name:string>" in plan or "source_id:string,source_name:string,interaction_type:string" in plan
     assert "latitude" not in plan and "reference_citation" not in plan
     assert "In(interaction_type" in plan
+
+
+def test_ranks_of_pairs_are_made_distinct_before_they_are_joined(spark, small_dir):
+    ranked = study.plan_for(spark, small_dir, stage=False).rank_pass("order").pred_prey
+    optimized = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in optimized[:optimized.index("Join")]
