@@ -40,3 +40,8 @@ def test_ranks_of_pairs_are_made_distinct_before_they_are_joined(spark, small_di
     ranked = study.plan_for(spark, small_dir, stage=False).rank_pass("order").pred_prey
     optimized = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in optimized[:optimized.index("Join")]
+
+
+def test_clusters_are_learned_from_a_stored_matrix(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(learning, "diet_clusters", lambda matrix, k: matrix)
+    assert "Exchange" not in _plan(learning.predator_diet_clusters(spark, small_dir))
