@@ -49,8 +49,8 @@ def batch_contents(records: DataFrame, index=None) -> list[tuple[int, int]]:
 
 
 # ---- distinct interactions ------------------------------------------------------------------
-def _seen(rows: DataFrame, first: str = "first_seen_at") -> DataFrame:
-    return rows.groupBy(*INTERACTION_FIELDS, "record_id").agg(F.min(first).alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"))
+def _seen(rows: DataFrame, part: str) -> DataFrame:
+    return rows.groupBy(part, *INTERACTION_FIELDS, "record_id").agg(F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"))
 
 
 def interaction_store(spark: SparkSession, root: str) -> MergedTable:
@@ -60,7 +60,7 @@ def interaction_store(spark: SparkSession, root: str) -> MergedTable:
 
 def upsert_interactions(store: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of records into the distinct-interactions store."""
-    store.write(_seen(batch, "last_seen_at"), batch_id)
+    store.write(batch.select(*INTERACTION_FIELDS, "record_id", F.col("last_seen_at").alias("first_seen_at"), "last_seen_at"), batch_id)
 
 
 def interaction_table(store: MergedTable) -> DataFrame:
@@ -93,13 +93,12 @@ def interaction_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- latest deliveries ----------------------------------------------------------------------
 def delivery_store(spark: SparkSession, root: str) -> MergedTable:
     """The latest delivery of each record and the number of its deliveries."""
-    newest = lambda rows: rows.groupBy("record_id").agg(F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries"))
+    newest = lambda rows, part: rows.groupBy(part, "record_id").agg(F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries"))
     return MergedTable(spark, root, ("record_id",), newest)
 
 
 def merge_deliveries(store: MergedTable, batch: DataFrame, batch_id: int) -> None:
-    store.write(batch.groupBy("record_id").agg(
-        F.max(F.struct("last_seen_at", *Q.LATEST_FIELDS)).alias("latest"), F.count(F.lit(1)).alias("n_deliveries")), batch_id)
+    store.write(batch.select("record_id", F.struct("last_seen_at", *Q.LATEST_FIELDS).alias("latest"), F.lit(1).cast("long").alias("n_deliveries")), batch_id)
 
 
 def latest_table(store: MergedTable) -> DataFrame:

@@ -85,12 +85,13 @@ class MergedTable:
 
     A batch reads and rewrites only the parts that its keys fall in. The new parts are then committed as one row of a
     log, which tells readers where the newest version of each part lies; a batch id that is in the log changes nothing.
-    `merge` reduces rows of the table, old and new together, to one per key. One batch may be merged at a time.
+    `merge` reduces rows, old and new together, to those of the table. It must also group by the column it is given, the part:
+    rows are dealt by part already, so that they are shuffled once. One batch may be merged at a time.
     """
 
     LOG_SCHEMA = "version long, batch_id long, path string, parts array<int>"
 
-    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...], merge: Callable[[DataFrame], DataFrame], parts: int = 32):
+    def __init__(self, spark: SparkSession, root: str, key: tuple[str, ...], merge: Callable[[DataFrame, str], DataFrame], parts: int = 32):
         self.spark, self.root, self.key, self.merge, self.parts = spark, root.rstrip("/"), key, merge, parts
         try:
             self._log = [tuple(row) for row in spark.read.schema(self.LOG_SCHEMA).json(f"{self.root}/_merged").orderBy("version").collect()]
@@ -104,17 +105,24 @@ class MergedTable:
         """Where the newest version of each part lies."""
         return {part: f"{path}/_part={part}" for _, _, path, parts in self._log for part in parts}
 
+    @property
+    def _part(self):
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int").alias("_part")
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The rows of the table that `rows` give, with their part in `_part`."""
+        return self.merge(rows.select("*", self._part).repartition("_part"), "_part")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge `rows`, which have the columns of the table, as batch `batch_id`."""
+        """Merge `rows`, which have the columns of the table and may repeat keys, as batch `batch_id`."""
         if self.committed(batch_id):
             return
-        part = F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int").alias("_part")
-        touched = [row[0] for row in rows.select(part).distinct().collect()]  # no more than there are parts
+        touched = [row[0] for row in rows.select(self._part).distinct().collect()]  # no more than there are parts
         stored = [path for at, path in self.part_paths().items() if at in touched]
         if stored:
             rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*stored))
         path = f"{self.root}/data/{uuid.uuid4().hex[:12]}"
-        self.merge(rows).select("*", part).repartition("_part").write.partitionBy("_part").parquet(path)
+        self.merged(rows).write.partitionBy("_part").parquet(path)
         commit = (len(self._log), batch_id, path, touched)
         self.spark.createDataFrame([commit], self.LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_merged")
         self._log.append(commit)

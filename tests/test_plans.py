@@ -45,3 +45,10 @@ def test_ranks_of_pairs_are_made_distinct_before_they_are_joined(spark, small_di
 def test_clusters_are_learned_from_a_stored_matrix(spark, small_dir, monkeypatch):
     monkeypatch.setattr(learning, "diet_clusters", lambda matrix, k: matrix)
     assert "Exchange" not in _plan(learning.predator_diet_clusters(spark, small_dir))
+
+
+def test_merging_interactions_shuffles_them_once(spark, small_dir):
+    store = incremental.interaction_store(spark, tempfile.mkdtemp(prefix="foodweb-upsert-"))
+    incremental.upsert_interactions(store, Tables(spark, small_dir).interaction_records, 1)
+    rows = spark.read.parquet(*store.part_paths().values())
+    assert _plan(store.merged(rows)).count("Exchange") == 1
