@@ -93,10 +93,16 @@ class Evidence:
 
     @cached_property
     def sources(self) -> DataFrame:
-        """Datasets and publications whose records support a diet, with the number of records and predators."""
+        """Datasets and publications whose records support a diet, with the number of records and predators.
+
+        Citations are long, so a digest of 128 bits stands for each source until its records are counted.
+        """
         source = ("dataset_id", "reference_citation", "reference_doi")
-        rows = self.of(self.records("record_id", *source))
-        return rows.groupBy(*source).agg(F.count_distinct("record_id").alias("n_records"), F.count_distinct(F.struct(*PRED)).alias("n_predators"))
+        digest = F.unhex(F.md5(F.to_json(F.struct(*source)))).alias("source")
+        counts = self.of(self.records("record_id", digest)).groupBy("source").agg(
+            F.count_distinct("record_id").alias("n_records"), F.count_distinct(F.struct(*PRED)).alias("n_predators"))
+        texts = self.records(digest, *source).groupBy("source").agg(F.first(F.struct(*source)).alias("text"))
+        return counts.join(texts, "source").select("text.*", "n_records", "n_predators")
 
     @cached_property
     def without_each_dataset(self) -> DataFrame:

@@ -52,3 +52,9 @@ def test_merging_interactions_shuffles_them_once(spark, small_dir):
     incremental.upsert_interactions(store, Tables(spark, small_dir).interaction_records, 1)
     rows = spark.read.parquet(*store.part_paths().values())
     assert _plan(store.merged(rows)).count("Exchange") == 1
+
+
+def test_citations_are_not_repeated_while_records_are_counted(spark, small_dir):
+    sources = Evidence(study.plan_for(spark, small_dir)).sources
+    expanded = [line for line in sources._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("reference_citation" in line for line in expanded)
