@@ -202,7 +202,7 @@ def run_breadth_by_order(spark: SparkSession, source: str, tables: Tables, work:
             return
         # A stopped attempt leaves its folder behind.
         plan = DietPlan(tables, stage_dir=f"{work}/stages/{batch_id}-{uuid.uuid4().hex[:12]}", link_maps=maps)
-        plan.edges = batch
+        plan.edges = plan.record_edges = batch
         ranks = plan.rank_pass("order")
         known = eaten.read().select("pred_id", "pred_name", "rank_name")
         eaten.write(ranks.votable.select(*known.columns).distinct().join(known, known.columns, "left_anti"), batch_id)
