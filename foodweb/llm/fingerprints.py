@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foodweb.llm.staging import staged
@@ -88,14 +88,39 @@ def _hashes(terms: Column, rate: int, count: int) -> Column:
     return _once(F.filter(placed, lambda term: term["at"] < count), hashed)
 
 
-def fingerprint(text: Column, lexicon: list[int]) -> Column:
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A lexicon that expressions read from a table of one row, and the length of its list.
+
+    As a literal, it would stand in every description of a plan that Spark's driver keeps, with megabytes in each.
+    """
+
+    terms: Column
+    size: int
+
+    def beside(self, docs: DataFrame) -> DataFrame:
+        """`docs` with the list as the column `lexicon`.
+
+        Expressions may use that column and any that `docs` works out once each: Spark then reads the table in its place, and no row holds the list.
+        """
+        return docs.withColumn("lexicon", self.terms)
+
+    @classmethod
+    def of(cls, spark: SparkSession, lexicon: list[int]) -> StoredLexicon:
+        return cls(staged(spark.createDataFrame([(lexicon,)], "terms array<bigint>"), "lexicon").scalar(), len(lexicon))
+
+
+def fingerprint(text: Column, lexicon: Column, size: int) -> Column:
     """One hash for each subset of the lexicon, or "-" where the text has no term of it, separated by spaces.
 
-    A text without any term of the lexicon has as many hashes of the whole text instead, so that only equal ones are alike.
+    `lexicon` is a `term_table` of `size` terms. A text without any of them has as many hashes of the whole text instead, so
+    that only equal ones are alike.
     """
-    table = F.split(F.lit(" ".join(map(str, lexicon))), " ").cast("array<bigint>")  # Spark works this out once, when it plans
-    known = lambda term: F.exists(F.array(*_places(term, len(lexicon))), lambda at: F.get(table, at.cast("int")) == term)
-    terms = F.sort_array(F.filter(text_terms(text), known if lexicon else lambda term: F.lit(False)))
+    def known(table: Column) -> Column:
+        there = lambda term: F.exists(F.array(*_places(term, size)), lambda at: F.get(table, at.cast("int")) == term)
+        return F.filter(text_terms(text), there)
+
+    terms = F.sort_array(_once(lexicon, known)) if size else F.array().cast("array<bigint>")
     places = F.sequence(F.lit(0), F.lit(sum(count for _, count in SUBSETS) - 1))
     whole = _once(F.xxhash64(F.coalesce(text, F.lit(""))), lambda own: F.transform(places, lambda i: F.substring(F.hex(F.xxhash64(own, i)), 1, 8)))
     by_subset = lambda own: F.concat(*(_hashes(own, rate, count) for rate, count in SUBSETS))
@@ -111,8 +136,9 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint_documents(docs: DataFrame, lexicon: list[int] | None = None) -> DataFrame:
     """doc_id and fingerprint of each row's whole text; a null text counts as empty."""
-    lexicon = build_lexicon(docs) if lexicon is None else lexicon
-    return docs.select("doc_id", fingerprint(F.col("text"), lexicon).alias("fingerprint"))
+    stored = StoredLexicon.of(docs.sparkSession, build_lexicon(docs) if lexicon is None else lexicon)
+    docs = stored.beside(docs.select("doc_id", "text"))
+    return docs.select("doc_id", fingerprint(F.col("text"), F.col("lexicon"), stored.size).alias("fingerprint"))
 
 
 def next_documents(keys: DataFrame) -> DataFrame:
@@ -145,19 +171,18 @@ def compare_with_edits(docs: DataFrame, band: Band = Band()) -> DataFrame:
     key = (F.xxhash64("doc_id").alias("id"), F.xxhash64(text).alias("tie"))
     own = docs.select(*key, text.alias("text"))
     links = staged(next_documents(docs.select("doc_id", *key, F.length(text).cast("long").alias("n_chars"))), "next")
-    lexicon = build_lexicon(docs, band)
+    lexicon = StoredLexicon.of(docs.sparkSession, build_lexicon(docs, band))
 
     half = F.floor(F.col("n_chars") / 2).cast("int")
     asked = links.select(F.col("next_id").alias("id"), F.col("next_tie").alias("tie"), F.col("id").alias("to_id"), F.col("tie").alias("to_tie"), "doc_id", "n_chars")
-    heads = (own.join(asked, ["id", "tie"])
+    heads = (lexicon.beside(own.join(asked, ["id", "tie"]))
              .select(F.col("to_id").alias("id"), F.col("to_tie").alias("tie"), "doc_id", "n_chars", F.left("text", half).alias("head"),
-                     fingerprint(F.col("text"), lexicon).alias("next_fingerprint"))
+                     fingerprint(F.col("text"), F.col("lexicon"), lexicon.size).alias("next_fingerprint"))
              .dropDuplicates(["id", "tie"]))
     edited = F.concat(F.left("text", F.length("text") - half), F.col("head"))
-    texts = own.join(heads, ["id", "tie"]).select("doc_id", "n_chars", "text", edited.alias("edited"), "next_fingerprint")
-    # The lexicon is part of each expression that uses it, so one works on both texts.
-    both = F.transform(F.array("text", "edited"), lambda own: fingerprint(own, lexicon))
-    marked = texts.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), both.alias("both"), "next_fingerprint")
+    texts = own.join(heads, ["id", "tie"]).select("doc_id", "n_chars", "text", edited.alias("edited"), F.sha2(F.encode(edited, "UTF-8"), 256).alias("edited_sha256"), "next_fingerprint")
+    both = F.transform(F.array("text", "edited"), lambda own: fingerprint(own, F.col("lexicon"), lexicon.size))
+    marked = lexicon.beside(texts).select("doc_id", "n_chars", "edited_sha256", both.alias("both"), "next_fingerprint")
     marked = marked.select("doc_id", "n_chars", "edited_sha256", F.get("both", F.lit(0)).alias("fingerprint"), F.get("both", F.lit(1)).alias("edited_fingerprint"), "next_fingerprint")
     return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                          likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
