@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from foodweb.llm.columns import with_worked_columns
 from foodweb.llm.tokens import PieceCache, grouped_by_size, piece_keys, shared_file
+from foodweb.llm.worker_memory import kept_alone
 
 #: How text is split into words before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,7 +159,7 @@ def load_ranks(file: bytes) -> ByteBpe:
     return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token})
 
 
-@lru_cache(maxsize=2)
+@kept_alone
 def _piece_cache(file: bytes) -> PieceCache:
     bpe, split = load_ranks(file), regex.compile(SPLIT_PATTERN).findall
 
@@ -201,3 +202,19 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     return with_worked_columns(encoded, ["doc_id", "ids"], [F.coalesce(F.col("ids"), F.lit(b""))],
                                lambda ids: [pa.array((decode_ids(file.value, x) for x in ids.to_pylist()), pa.binary())],
                                StructType([StructField("decoded", BinaryType())]))
+
+
+def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
+    """doc_id, ids and decoded, as from `decode(encode(docs))`.
+
+    Each text is encoded and decoded by the same Python worker. Chained, the two steps would take two workers for each task,
+    and in time both would hold a full cache of pieces.
+    """
+    file = shared_file(docs.sparkSession, rank_path)
+
+    def work(texts: pa.Array) -> list[pa.Array]:
+        ids = list(encode_texts(file.value, texts.to_pylist()))
+        return [pa.array(ids, pa.binary()), pa.array((decode_ids(file.value, x) for x in ids), pa.binary())]
+
+    return with_worked_columns(docs, ["doc_id"], [F.col("text")], work,
+                               StructType([StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))

@@ -6,8 +6,6 @@ its words in it, and comes out smaller, than with any other dictionary.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pyarrow as pa
 import regex
 import zstandard
@@ -17,6 +15,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 
 from foodweb.llm.columns import with_worked_columns
 from foodweb.llm.sampling import share_by_hash
+from foodweb.llm.worker_memory import kept_alone
 
 UNDETERMINED = "und"
 _WORDS = regex.compile(r"\p{L}+")
@@ -51,7 +50,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 100) -> dict[s
     return {lang: "\n".join(own).encode("utf-8") for lang, own in texts.items()}
 
 
-@lru_cache(maxsize=4)
+@kept_alone
 def _compressors(samples: tuple[tuple[str, bytes], ...], level: int) -> list[tuple[str, zstandard.ZstdCompressor]]:
     found = []
     for lang, sample in samples:

@@ -75,8 +75,7 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's byte-level token ids and of the bytes decoded from them."""
-    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(documents(spark, folder), path), path)
+    decoded = byte_bpe.encode_and_decode(documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return decoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

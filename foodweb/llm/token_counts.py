@@ -7,7 +7,6 @@ Here the character spans of the document's tokens are joined with the spans of i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from foodweb.llm.tokens import PieceCache, grouped_by_size, load_tokenizer, piece_keys, shared_file
+from foodweb.llm.worker_memory import kept_alone
 
 #: A token across a boundary belongs to the section of its first character, of its last, or of most of its characters.
 RULES = ("first", "last", "most")
@@ -32,7 +32,7 @@ def line_sections(text: str) -> list[tuple[str, int, int]]:
     return sections
 
 
-@lru_cache(maxsize=2)
+@kept_alone
 def _span_cache(model: bytes) -> PieceCache:
     tokenizer = load_tokenizer(model)
 

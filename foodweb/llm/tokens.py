@@ -17,6 +17,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from foodweb.llm.worker_memory import kept_alone
+
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: About what a cache may take, and what a piece takes there beside its characters and ids.
 CACHE_BYTES = 320_000_000
@@ -143,7 +145,7 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-@lru_cache(maxsize=4)
+@kept_alone
 def _id_cache(model: bytes) -> PieceCache:
     tokenizer = load_tokenizer(model)
     plain = PlainWords(tokenizer)
