@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from foodweb.llm.columns import with_worked_columns
 from foodweb.llm.components import connected_components
 from foodweb.llm.staging import staged
+from foodweb.llm.worker_memory import kept_alone
 
 #: Sets of up to so many shingles count all of them.
 COUNTED_WHOLE = 100
@@ -48,7 +49,9 @@ class _WordHashes(dict):
         return value
 
 
-_word_hashes = _WordHashes()
+@kept_alone
+def _word_hashes() -> _WordHashes:
+    return _WordHashes()
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -59,7 +62,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, dtype=np.int64)
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for i in range(width):
@@ -140,11 +143,12 @@ def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> Dat
 
     The order is that of the number of sets which count a shingle, then of its hash. A shingle that only one set has takes a
     place (`at`) but isn't listed. Sets have the lists `small` and `large` of what they count in either of two orders; the
-    keys of `small` come out negative. `further` has what they need of the hashes from `low` on, which come last uncounted.
+    keys of `small` come out negative; `n_small` and `n_large` are their lengths. `further` has what they need of the hashes from `low` on, which come last uncounted.
     """
     # There are more of these rows than of any others: they hold no more than the two keys. Counts and join read the same
     # columns in the same partitions, so that Spark may shuffle them once for both.
-    rows = sets.select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key")).repartition("key")
+    # With nulls left out here, both have the same filters too.
+    rows = sets.where(F.col("node").isNotNull()).select("node", F.explode(F.concat(F.transform("small", lambda key: -1 - key), "large", "further")).alias("key")).repartition("key")
     common = (rows.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("least_node"), F.max("node").alias("greatest_node"))
               .where("least_node < greatest_node").select("key", "count"))
     # One number for the place in the order: the count, then 48 bits of the hash. Shingles that share it count as one, which
@@ -157,7 +161,7 @@ def _first_shingles(sets: DataFrame, least: Fraction, low: int = 1 << 63) -> Dat
     own = (rows.join(common, "key").groupBy("node")
            .agg(listed(F.col("key") < 0).alias("of_small"), F.count_if(~last & (F.col("key") < 0)).alias("shared_small"),
                 listed(F.col("key") >= 0).alias("of_large"), F.count_if(~last & (F.col("key") >= 0)).alias("shared_large"))
-           .join(sets.select("node", "size", F.size("small").alias("n_small"), F.size("large").alias("n_large")), "node"))
+           .join(sets.select("node", "size", "n_small", "n_large"), "node"))
 
     def placed(order: str, key: Callable[[Column], Column]) -> Column:
         counted, alone = F.col(f"n_{order}"), F.col(f"n_{order}") - F.col(f"shared_{order}")
@@ -180,7 +184,8 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     if not Fraction(1, 2) < least <= 1:
         raise ValueError("similarity must be over 0.5 and at most 1")
     lists = ArrayType(LongType())
-    added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("small", lists), StructField("large", lists), StructField("further", lists)])
+    added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("small", lists), StructField("large", lists), StructField("further", lists),
+                        StructField("n_small", IntegerType()), StructField("n_large", IntegerType())])
     low = min((1 << 63) - 1, int((1 << 63) * COUNTED_TIMES * (1 - least)))  # a share of all hashes
 
     def sign(texts: pa.Array) -> list[pa.Array]:
@@ -195,7 +200,8 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
             counted = int(np.searchsorted(own, low)) if n >= least * COUNTED_WHOLE else 0
             large.append(own[:counted])
             further.append(own[counted:n - -(-least.numerator * n // least.denominator) + 2] if n >= least * COUNTED_WHOLE else own[:0])
-        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *(pa.array(values, pa.list_(pa.int64())) for values in (small, large, further))]
+        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *(pa.array(values, pa.list_(pa.int64())) for values in (small, large, further)),
+                *(pa.array(map(len, values), pa.int32()) for values in (small, large))]
 
     signed = staged(with_worked_columns(docs, ["doc_id"], [F.col("text")], sign, added).withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Documents with identical sets are one node, named after one of their rows.
@@ -214,12 +220,13 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
             return [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()), pa.array(own, pa.list_(pa.int64()))]
 
         return (with_worked_columns(texts, [], [F.col("text")], work, made).join(named.select("digest", "node"), "digest")
-                .select("node", "shingles").dropDuplicates(["node"]))
+                .dropDuplicates(["digest"]).select("node", "shingles"))  # by the key of the join, so that the sets are dealt out once
 
     met = staged(_first_shingles(heads, least, low).where(F.size("first") > 0).select("node"), "candidates")
     whole = staged(whole_sets(met), "shingle-sets")
     none = F.array().cast(lists)
-    firsts = staged(_first_shingles(whole.select("node", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("small"), none.alias("large"), none.alias("further")), least), "first-shingles")
+    firsts = staged(_first_shingles(whole.select("node", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("small"), none.alias("large"), none.alias("further"),
+                                                   F.size("shingles").alias("n_small"), F.lit(0).alias("n_large")), least), "first-shingles")
 
     single = firsts.select("node", "size", F.inline(F.filter("first", lambda one: one["at"] < F.greatest(F.lit(1), F.col("length") - 1))))
     shared, total = single.count(), heads.agg(F.sum(_first_length(least) - 1)).first()[0] or 1
