@@ -30,8 +30,9 @@ def prepare_edges_job(spark: SparkSession, base_dir: str, store: OutputStore) ->
     plan.interactions = plan.spark.read.parquet(store.write("interactions", plan.interactions))
     store.write_tsv("interaction_labels", plan.labels, order=["interaction_type"], single_file=True)
     plan.edges = plan.record_edges = plan.spark.read.parquet(store.write("oriented_edges", plan.edges))
-    store.write("resolved_edges", plan.resolved_edges)
-    plan.namespace_edges = plan.pair_edges = plan.spark.read.parquet(store.write("namespace_edges", plan.namespace_edges))
+    resolved = plan.spark.read.parquet(store.write("resolved_edges", plan.resolved_edges))
+    of_fish = resolved.where(F.col("pred_id").startswith(plan.namespace))
+    plan.namespace_edges = plan.pair_edges = plan.spark.read.parquet(store.write("namespace_edges", of_fish))
     return plan
 
 
@@ -56,17 +57,21 @@ def breadth_job(spark: SparkSession, base_dir: str, store: OutputStore, rank: st
                     order=[F.col("n").desc(), F.col("prey_name").desc(), F.col("rank_name").desc()])
     store.write_tsv(f"{rank}_majority", p.majority, order=["rank_name"], single_file=True)
     store.write_tsv(f"{rank}_minority", p.minority, order=["rank_name"], single_file=True)
+    p.predator_majority = plan.staged(p.predator_majority, f"predator_majority_{rank}")
     store.write_tsv(f"{rank}_predator_majority", p.predator_majority, order=["pred_id", "pred_name", "rank_name"])
     store.write_tsv(f"{rank}_breadth", p.breadth, order=["pred_id", "pred_name"])
     return p
 
 
 def matrix_job(spark: SparkSession, base_dir: str, store: OutputStore, plan: DietPlan | None = None) -> DataFrame:
-    """Lineage links (with a header), the unmatched report, and the matrix as one sorted file."""
+    """Lineage links (with a header), the unmatched report, and the matrix as one sorted file.
+
+    The first two have a row for each edge, and repeat long lineages and names, so they are compressed.
+    """
     plan = plan or _plan(spark, base_dir, store)
     links = plan.path_links.select(*[F.col(c).alias(h) for c, h in zip(plan.path_links.columns, PATH_HEADER)])
-    store.write_tsv("path_links", links, header=True)
-    store.write_tsv("path_unmatched", plan.unmatched_prey)
+    store.write_tsv("path_links", links, header=True, compression="gzip")
+    store.write_tsv("path_unmatched", plan.unmatched_prey, compression="gzip")
     store.write_tsv("diet_matrix", plan.category_matrix, header=True, order=["id", "name"], single_file=True)
     return plan.category_matrix
 

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
+from foodweb import rules
 from foodweb.plans import jobs, study
 from foodweb.session import fresh_dir
 from foodweb.sources.outputs import OutputStore, write_tsv
@@ -41,6 +42,12 @@ def test_full_run_writes_every_output_and_resumes(spark, small_dir):
     again = jobs.run_diet_study(spark, small_dir, root, run_id="run-a")
     assert again.manifest().count() == resumed.manifest().count()
 
+    fish = resumed.read("resolved_edges").where(F.col("pred_id").startswith(rules.FISH_NAMESPACE))
+    _same(resumed.read("namespace_edges"), fish)
+    _same(resumed.read("namespace_edges").select(*study.namespace_edges(spark, small_dir).columns), study.namespace_edges(spark, small_dir))
+    links = read_tsv_header(spark, resumed.path("path_links"), list(jobs.PATH_HEADER))
+    assert all(".gz" in file for file in links.inputFiles()) and links.count() == study.path_links(spark, small_dir).count()
+
     matrix = read_tsv_header(spark, resumed.path("diet_matrix"), ["id", "name", "Categories_matched"])
     want = study.category_matrix(spark, small_dir).select(
         F.col("id").cast("string"), "name", F.col("Categories_matched").cast("string"))

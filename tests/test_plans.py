@@ -58,3 +58,9 @@ def test_citations_are_not_repeated_while_records_are_counted(spark, small_dir):
     sources = Evidence(study.plan_for(spark, small_dir)).sources
     expanded = [line for line in sources._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
     assert expanded and not any("reference_citation" in line for line in expanded)
+
+
+def test_lineages_of_prey_are_joined_once_for_all_outputs(spark, small_dir):
+    plan = study.plan_for(spark, small_dir)
+    for frame in (plan.ambiguous_ids, plan.rank_pass("order").clean_entries, plan.rank_pass("class").clean_entries):
+        assert "taxon_cache" not in _plan(frame)
