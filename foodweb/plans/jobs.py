@@ -129,6 +129,9 @@ def full_diet_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_reports(spark: SparkSession, base_dir: str, store: OutputStore) -> OutputStore:
     """Lists, counts, frequency reports and the matrix as sorted tab-separated files."""
     plan = _plan(spark, base_dir, store)
+    plan.interactions = plan.staged(plan.interactions, "interactions")
+    plan.record_edges = plan.edges
+    plan.namespace_edges = plan.pair_edges = plan.staged(plan.namespace_edges, "namespace_edges")
     store.write_tsv("interaction_labels", plan.labels, order=["interaction_type"], single_file=True)
     for rank in ("order", "class"):
         p = plan.rank_pass(rank)
