@@ -23,27 +23,29 @@ PLACE = ("sequence_id", "offset")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
-                 keep_ids: bool = False) -> DataFrame:
+                 keep_ids: bool = False, numbered: bool = False) -> DataFrame:
     """Tokenise `text` and cut only documents of more than `capacity` tokens.
 
     Returns doc_id, piece (from 0), start (tokens of the document before the piece), length, ids_crc32 and,
     if asked for, ids (little-endian unsigned 32-bit). Each document ends with `end_id`, so that a null or
     empty text has one token. All pieces of a document but the first are full. Rows with a null or repeated
-    doc_id are documents like any other; columns other than doc_id and text are ignored.
+    doc_id are documents like any other; columns other than doc_id and text are ignored. With `numbered`,
+    `_pack_row` tells how many pieces of the same length the task has made before.
     """
     model = shared_file(docs.sparkSession, tokenizer_path)
     end = np.array([end_id], dtype="<u4").tobytes()
     schema = StructType([docs.schema["doc_id"], StructField("piece", IntegerType()), StructField("start", LongType()),
                          StructField("length", LongType()), StructField("ids_crc32", LongType()),
-                         *[StructField("ids", BinaryType())] * keep_ids])
+                         *[StructField("ids", BinaryType())] * keep_ids, *[StructField("_pack_row", LongType())] * numbered])
 
     def filled(doc_ids: pa.Array, rows: list[int], cuts: list[tuple]) -> pa.RecordBatch:
-        piece, start, length, crc, parts = zip(*cuts)
+        piece, start, length, crc, parts, number = zip(*cuts)
         columns = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)),
-                   *[pa.array(parts, pa.binary())] * keep_ids]
+                   *[pa.array(parts, pa.binary())] * keep_ids, *[pa.array(number, pa.int64())] * numbered]
         return pa.RecordBatch.from_arrays([doc_ids.take(pa.array(rows)), *columns], names=schema.names)
 
     def run(batches):
+        made = Counter()
         for batch in batches:
             rows, cuts, tokens = [], [], 0
             for row, ids in enumerate(encode_texts(model.value, batch.column(1).to_pylist())):
@@ -54,7 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                     start = max(0, stop - capacity) if piece else 0
                     part = ids[4 * start:4 * stop]
                     rows.append(row)
-                    cuts.append((piece, start, stop - start, zlib.crc32(part), part if keep_ids else None))
+                    cuts.append((piece, start, stop - start, zlib.crc32(part), part if keep_ids else None, made[stop - start]))
+                    made[stop - start] += 1
                 tokens += n
                 if tokens >= 250_000:
                     yield filled(batch.column(0), rows, cuts)
@@ -156,30 +159,35 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length") -> Dat
     Columns of these two names are replaced. A row whose length is null or below 1 takes no room and gets
     nulls. A length over `capacity` is an error, as is a column whose name starts with `_pack_`.
     """
-    spark = pieces.sparkSession
-    rows = staged(pieces.drop(*PLACE).withColumns({"_pack_length": F.col(length).cast("long"),
-                                                   "_pack_block": F.spark_partition_id(),
-                                                   "_pack_row": F.monotonically_increasing_id()}), "packing")
+    # Sorted by length within its partition, a row has its number in that length by its place, without a shuffle.
+    return _placed(pieces.drop(*PLACE).withColumn("_pack_length", F.col(length).cast("long")).sortWithinPartitions("_pack_length")
+                   .withColumn("_pack_row", F.monotonically_increasing_id()), capacity)
+
+
+def _placed(rows: DataFrame, capacity: int) -> DataFrame:
+    """Pack rows with `_pack_length` and `_pack_row`, which has consecutive numbers for the rows of one length in a partition."""
+    spark = rows.sparkSession
+    rows = staged(rows.withColumn("_pack_block", F.spark_partition_id()), "packing")
     sized = rows.where("_pack_length >= 1")
-    blocks = sized.groupBy("_pack_length", "_pack_block").agg(F.count("*").alias("_pack_count"))
-    counts = dict(blocks.groupBy("_pack_length").agg(F.sum("_pack_count")).where(F.col("_pack_length") <= capacity).collect())
     if not sized.where(F.col("_pack_length") > capacity).isEmpty():
         raise ValueError(f"a piece is longer than the capacity of {capacity}")
+    blocks = staged(sized.groupBy("_pack_length", "_pack_block").agg(F.count("*").alias("_pack_count"), F.min("_pack_row").alias("_pack_least")), "lengths")
+    counts = dict(blocks.groupBy("_pack_length").agg(F.sum("_pack_count")).collect())
     slots = spark.createDataFrame(pattern_slots(plan_patterns(counts, capacity)),
                                   "_pack_length long, _pack_first long, _pack_last long, _pack_sequence long, offset long")
-    # Rows of one length are numbered within the block that they were written in, after those of earlier blocks.
+    # Rows of one length are numbered from 0: those of earlier blocks first.
     before = Window.partitionBy("_pack_length").orderBy("_pack_block").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("_pack_length", "_pack_block").orderBy("_pack_row")
-    starts = blocks.select("_pack_length", "_pack_block",
-                           F.coalesce(F.sum("_pack_count").over(before), F.lit(0)).alias("_pack_before"))
-    numbered = (sized.withColumn("_pack_number", F.row_number().over(within) - 1)
-                .join(starts, ["_pack_length", "_pack_block"])
-                .withColumn("_pack_number", F.col("_pack_number") + F.col("_pack_before")))
+    shift = F.coalesce(F.sum("_pack_count").over(before), F.lit(0)) - F.col("_pack_least")
+    shifts = (blocks.select("_pack_block", F.struct("_pack_length", shift.alias("_pack_shift")).alias("_pack_entry"))
+              .groupBy("_pack_block").agg(F.map_from_entries(F.collect_list("_pack_entry")).alias("_pack_shifts")))
+    # One number for each length in a block, so at most 16 KB for each task that wrote rows if the capacity is 1,024.
+    numbered = (sized.join(F.broadcast(shifts), "_pack_block")
+                .withColumn("_pack_number", F.col("_pack_row") + F.col("_pack_shifts")[F.col("_pack_length")]).drop("_pack_shifts"))
     # The slots number a few for each length, whatever the number of rows.
     placed = (numbered.join(F.broadcast(slots), "_pack_length")
               .where(F.col("_pack_number").between(F.col("_pack_first"), F.col("_pack_last")))
               .withColumn("sequence_id", F.col("_pack_sequence") + F.col("_pack_number") - F.col("_pack_first")))
-    names = [F.col(f"`{name}`") for name in pieces.columns if name not in PLACE]
+    names = [F.col(f"`{name}`") for name in rows.columns if not name.startswith("_pack_")]
     unplaced = rows.where("_pack_length is null or _pack_length < 1").select(
         *names, *(F.lit(None).cast("long").alias(name) for name in PLACE))
     return placed.select(*names, *PLACE).unionByName(unplaced)
@@ -188,4 +196,6 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length") -> Dat
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
                    keep_ids: bool = False) -> DataFrame:
     """Tokenise documents, cut the long ones and pack all pieces: the columns of `token_pieces` and `pack`."""
-    return pack(token_pieces(docs, tokenizer_path, capacity, end_id, keep_ids), capacity)
+    # The workers that make the pieces number them too, which spares the ids a sort.
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, keep_ids, numbered=True)
+    return _placed(pieces.withColumn("_pack_length", F.col("length")), capacity)

@@ -16,7 +16,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     recompute when an executor is lost. The folder belongs to the checkpoint folder's clean-up.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
