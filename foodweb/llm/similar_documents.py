@@ -22,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -35,6 +35,8 @@ from foodweb.llm.worker_memory import kept_alone
 COUNTED_WHOLE = 100
 #: Larger sets count so many times the shingles that can differ between two similar ones.
 COUNTED_TIMES = 2.0
+#: Fewer do for shingles of five words or more: most of these are in one set only, which soon shows that it is like no other.
+COUNTED_TIMES_LONG = 1.5
 #: What comparing two sets costs, in keys written.
 COMPARISON_COST = 20
 #: Stands for the count of shingles that aren't counted and come last; higher counts are taken for the one below it.
@@ -76,12 +78,23 @@ def similar(size_a: Column, size_b: Column, shared: Column, least: Fraction) ->
     return least.denominator * shared >= least.numerator * (size_a + size_b - shared)
 
 
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of a set's shingles fall on it: two sets differ in as many shingles as bits, or more."""
+    return np.packbits(np.bincount(shingles & 511, minlength=512) & 1).view(np.int64)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Those of the pairs a, b whose sets are similar."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(a, "a").join(b, "b").where(similar(F.size("of_a"), F.size("of_b"), shared, least)).select("a", "b")
+    """Those of the pairs a, b whose sets are similar. Sketches dismiss most others, so that few pairs take whole sets along."""
+    def of(node: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("node").alias(node), *(F.col(column).alias(f"{column}_{node}") for column in columns))
+
+    sketched = pairs.join(of("a", "size", "sketch"), "a").join(of("b", "size", "sketch"), "b")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    most_shared = F.floor((F.col("size_a") + F.col("size_b") - differing) / 2)
+    likely = staged(sketched.where(similar(F.col("size_a"), F.col("size_b"), most_shared, least)).select("a", "b"), "likely-pairs")
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    whole = likely.join(of("a", "size", "shingles"), "a").join(of("b", "size", "shingles"), "b")
+    return whole.where(similar(F.col("size_a"), F.col("size_b"), shared, least)).select("a", "b")
 
 
 def _may_link(least: Fraction) -> Column:
@@ -132,6 +145,12 @@ def _join_all(keys: DataFrame, sets: Callable[[DataFrame], DataFrame], least: Fr
     return groups
 
 
+def _of_several_nodes(keys: DataFrame) -> DataFrame:
+    """The rows whose key several nodes have. A window deals the rows out once, where a join with the counts of keys would do so again."""
+    of_key = Window.partitionBy("key")
+    return keys.withColumn("several", F.min("node").over(of_key) < F.max("node").over(of_key)).where("several").drop("several")
+
+
 def _first_length(least: Fraction) -> Column:
     """How many first shingles two similar sets must share two of: one more than for a single one."""
     size = F.col("size")
@@ -186,7 +205,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     lists = ArrayType(LongType())
     added = StructType([StructField("size", LongType()), StructField("digest", BinaryType()), StructField("small", lists), StructField("large", lists), StructField("further", lists),
                         StructField("n_small", IntegerType()), StructField("n_large", IntegerType())])
-    low = min((1 << 63) - 1, int((1 << 63) * COUNTED_TIMES * (1 - least)))  # a share of all hashes
+    low = min((1 << 63) - 1, int((1 << 63) * (COUNTED_TIMES if width < 5 else COUNTED_TIMES_LONG) * (1 - least)))  # a share of all hashes
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         sizes, digests, small, large, further = [], [], [], [], []
@@ -213,19 +232,20 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
         named = staged(signed.join(wanted.withColumnRenamed("node", "row"), "row", "left_semi").select("doc_id", "digest", F.col("row").alias("node")), "wanted")
         # The ids are in a stored table, so Spark knows their size and moves the texts only if there are too many to broadcast.
         texts = docs.select("doc_id", "text").join(named.select(F.col("doc_id").alias("wanted")), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        made = StructType([StructField("digest", BinaryType()), StructField("shingles", ArrayType(LongType()))])
+        made = StructType([StructField("digest", BinaryType()), StructField("size", LongType()), StructField("sketch", lists), StructField("shingles", lists)])
 
         def work(column: pa.Array) -> list[pa.Array]:
             own = [shingle_set(text.as_py(), width) for text in column]
-            return [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()), pa.array(own, pa.list_(pa.int64()))]
+            return [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()), pa.array(map(len, own), pa.int64()),
+                    pa.array(map(set_sketch, own), pa.list_(pa.int64())), pa.array(own, pa.list_(pa.int64()))]
 
         return (with_worked_columns(texts, [], [F.col("text")], work, made).join(named.select("digest", "node"), "digest")
-                .dropDuplicates(["digest"]).select("node", "shingles"))  # by the key of the join, so that the sets are dealt out once
+                .dropDuplicates(["digest"]).select("node", "size", "sketch", "shingles"))  # by the key of the join, so that the sets are dealt out once
 
     met = staged(_first_shingles(heads, least, low).where(F.size("first") > 0).select("node"), "candidates")
     whole = staged(whole_sets(met), "shingle-sets")
     none = F.array().cast(lists)
-    firsts = staged(_first_shingles(whole.select("node", F.size("shingles").cast("long").alias("size"), F.col("shingles").alias("small"), none.alias("large"), none.alias("further"),
+    firsts = staged(_first_shingles(whole.select("node", "size", F.col("shingles").alias("small"), none.alias("large"), none.alias("further"),
                                                    F.size("shingles").alias("n_small"), F.lit(0).alias("n_large")), least), "first-shingles")
 
     single = firsts.select("node", "size", F.inline(F.filter("first", lambda one: one["at"] < F.greatest(F.lit(1), F.col("length") - 1))))
@@ -237,8 +257,7 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: Fraction | str =
     # Sets just below the boundary can be similar to larger ones, so they have keys of both kinds.
     lowest = firsts.where(F.col("length") > boundary).agg(F.min("size")).first()[0]
     single = single.where(F.lit(False) if lowest is None else F.col("size") * least.denominator >= lowest * least.numerator)
-    keys = single.unionByName(double).distinct()
-    keys = staged(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"), "keys")
+    keys = staged(_of_several_nodes(single.unionByName(double)), "keys")
 
     groups = _join_all(keys, lambda wanted: whole.join(wanted, "node", "left_semi"), least)
     classes = nodes.withColumn("component", F.col("node"))
